@@ -120,7 +120,7 @@ class MeasureRun:
             F.col("pid").alias("patient_id"), F.col("account_no").alias("acct"),
             F.col("ControlNo").alias("control_no"), "doctorId", "deceased", "deceasedDate",
         )
-        return windowed.join(accounts, windowed["account_no"] == accounts["acct"], "inner").drop("acct", "episode_no")
+        return windowed.join(accounts, windowed["account_no"] == accounts["acct"], "inner").drop("acct")
 
     @cached_property
     def eligibility(self) -> DataFrame:
@@ -154,7 +154,7 @@ class MeasureRun:
             .join(palliative_hits, ["period_id", "patient_id"], "left")
             .select(
                 "period_id", "index_start", "index_end", "patient_id", "account_no", "index_date",
-                "control_no", "provider_id", "provider", "clinic_id", "clinic",
+                "episode_no", "control_no", "provider_id", "provider", "clinic_id", "clinic",
                 norm_key("clinic").alias("clinic_key"), "last_name", "first_name", "dob",
                 is_active_user(F.col("delFlag"), F.col("UserType"), F.col("status")).alias("active"),
                 is_alive(F.col("deceased"), parse_text_date("deceasedDate"), end).alias("alive"),
@@ -200,7 +200,7 @@ class MeasureRun:
         return eligible.join(fu, ["patient_id", "index_date"], "left").select(
             "period_id", "index_start", "index_end", "patient_id", "clinic", "clinic_key", "provider",
             "provider_id", F.col("control_no").alias("account_no"), "last_name", "first_name", "dob",
-            "index_date", us_date_text("index_date").alias("initial_phq"),
+            "index_date", "episode_no", us_date_text("index_date").alias("initial_phq"),
             F.col("follow_up_date").alias("follow_up"),
             us_date_text("follow_up_date").alias("follow_up_date"),
             F.coalesce(F.col("latest_score"), F.lit("")).alias("latest_phq_score"),
