@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def band_start(index_date: Column, months: int, tolerance_days: int = 60) -> Column:
@@ -44,36 +45,39 @@ def followup_band_matches(episodes: DataFrame, daily: DataFrame, months: int,
     )
 
 
-def latest_followup(episodes: DataFrame, daily: DataFrame, months: int, tolerance_days: int = 60) -> DataFrame:
-    """Per (patient, index date): the last follow-up day in the band and that day's score text.
+def attach_latest_followup(frame: DataFrame, daily: DataFrame, months: int, keys: list[str],
+                           tolerance_days: int = 60) -> DataFrame:
+    """Add ``follow_up_date`` and ``latest_score`` to each row of ``frame`` in one pass.
 
-    ``latest_score`` is ``''`` when there is no follow-up.  Computed once per
-    distinct (patient, index date), so several runs sharing an episode share the work.
+    ``frame`` needs ``patient_id`` and ``index_date``; ``keys`` identify its rows
+    and include ``patient_id``.  The band join is partitioned by patient, and
+    the window that keeps each row's last follow-up day is partitioned by the
+    row key, which that partitioning already satisfies, so no second shuffle
+    and no second evaluation of ``frame`` is needed.
     """
-    keys = episodes.select("patient_id", "index_date").distinct()
-    matches = followup_band_matches(keys, daily, months, tolerance_days)
-    last = matches.groupBy("patient_id", "index_date").agg(
-        F.max(F.struct(F.col("visit_date"), F.col("min_prefix"))).alias("last"),
-    )
-    return last.select(
-        "patient_id", "index_date",
-        F.col("last.visit_date").alias("follow_up_date"),
-        F.coalesce(F.col("last.min_prefix"), F.lit("")).alias("latest_score"),
+    days = daily.filter(F.col("has_nonblank")).select(
+        F.col("patient_id").alias("_day_patient"), F.col("visit_date").alias("follow_up_date"),
+        F.col("min_prefix").alias("latest_score"),
     )
+    return _attach_last_day(frame, days, months, keys, tolerance_days).withColumn(
+        "latest_score", F.coalesce(F.col("latest_score"), F.lit("")))
 
 
-def latest_numeric_followup(episodes: DataFrame, daily_numeric: DataFrame, months: int,
-                            tolerance_days: int = 60) -> DataFrame:
-    """Like ``latest_followup`` but over days with a parseable score, taking the day's smallest number."""
-    keys = with_band(episodes.select("patient_id", "index_date").distinct(), months, tolerance_days)
-    days = daily_numeric.select(F.col("patient_id").alias("day_patient"), "visit_date", "min_score")
-    cond = (keys["patient_id"] == days["day_patient"]) & days["visit_date"].between(
-        keys["band_start"], keys["band_end"])
-    last = keys.join(days, cond, "left").groupBy("patient_id", "index_date").agg(
-        F.max(F.struct(F.col("visit_date"), F.col("min_score"))).alias("last"),
-    )
-    return last.select(
-        "patient_id", "index_date",
-        F.col("last.visit_date").alias("follow_up_date"),
-        F.col("last.min_score").alias("latest_value"),
+def attach_latest_numeric_followup(frame: DataFrame, daily_numeric: DataFrame, months: int, keys: list[str],
+                                   tolerance_days: int = 60) -> DataFrame:
+    """Add ``follow_up_date`` and ``latest_value`` (the day's smallest parseable score) to each row."""
+    days = daily_numeric.select(
+        F.col("patient_id").alias("_day_patient"), F.col("visit_date").alias("follow_up_date"),
+        F.col("min_score").alias("latest_value"),
     )
+    return _attach_last_day(frame, days, months, keys, tolerance_days)
+
+
+def _attach_last_day(frame: DataFrame, days: DataFrame, months: int, keys: list[str],
+                     tolerance_days: int) -> DataFrame:
+    lo = band_start(frame["index_date"], months, tolerance_days)
+    hi = band_end(frame["index_date"], months, tolerance_days)
+    cond = (frame["patient_id"] == days["_day_patient"]) & days["follow_up_date"].between(lo, hi)
+    joined = frame.join(days, cond, "left").drop("_day_patient")
+    latest_first = Window.partitionBy(*keys).orderBy(F.col("follow_up_date").desc_nulls_last())
+    return joined.withColumn("_rank", F.row_number().over(latest_first)).filter(F.col("_rank") == 1).drop("_rank")

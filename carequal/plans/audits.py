@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carequal.functions.expressions import is_blank, is_remission, norm_key, parse_text_date, text_date_form
 from carequal.operators.episodes import episode_patients, index_episodes
-from carequal.operators.followup import latest_followup
+from carequal.operators.followup import attach_latest_followup
 from carequal.operators.observations import (
     daily_phq_scores,
     diagnosis_code_lookup,
@@ -186,17 +186,12 @@ def approx_phq_score_quantiles(t: ClinicalTables, accuracy: int = 10000) -> Data
 def episode_outcomes_all_history(t: ClinicalTables, gap_months: int = 14, tolerance_days: int = 60) -> DataFrame:
     """6- and 12-month follow-up outcome of every episode in all history, before any filter."""
     episodes = episode_patients(index_episodes(qualifying_phq_events(t), gap_months), t.patients)
-    keys = episodes.select("patient_id", "index_date")
-    daily = daily_phq_scores(t)
     out = episodes.select("patient_id", "account_no", "index_date")
+    daily = daily_phq_scores(t)
     for n in (6, 12):
-        fu = latest_followup(keys, daily, n, tolerance_days).select(
-            "patient_id", "index_date",
-            F.col("follow_up_date").alias(f"fu{n}_date"),
-            F.col("latest_score").alias(f"fu{n}_score"),
-            is_remission(F.col("latest_score")).alias(f"rem{n}"),
-        )
-        out = out.join(fu, ["patient_id", "index_date"], "left")
+        out = attach_latest_followup(out, daily, n, ["patient_id", "index_date"], tolerance_days) \
+            .withColumn(f"rem{n}", is_remission(F.col("latest_score"))) \
+            .withColumnRenamed("follow_up_date", f"fu{n}_date").withColumnRenamed("latest_score", f"fu{n}_score")
     return out.select("patient_id", "account_no", "index_date", "fu6_date", "fu6_score", "rem6",
                       "fu12_date", "fu12_score", "rem12")
 

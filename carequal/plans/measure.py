@@ -40,7 +40,7 @@ from carequal.operators.exclusions import (
     problem_exclusion_summary,
     problem_excludes,
 )
-from carequal.operators.followup import latest_followup, latest_numeric_followup
+from carequal.operators.followup import attach_latest_followup, attach_latest_numeric_followup
 from carequal.operators.observations import (
     account_patients,
     daily_numeric_scores,
@@ -136,15 +136,17 @@ class MeasureRun:
 
         problems = problem_exclusion_summary(t.problemlist, t.itemdetail)
         hospice = hospice_summary(t.pt_adv_directives)
+        # Palliative claims are matched to runs, not to the cohort: (patient, day) pairs
+        # meet the broadcast run table, so the cohort plan is not evaluated twice.
         palliative_days = palliative_claim_days(t.edi_invoice, t.edi_inv_diagnosis, t.itemdetail, (lo, hi))
-        keys = base.select("period_id", "patient_id", "index_start", "index_end")
-        days = palliative_days.withColumnRenamed("patient_id", "claim_patient")
-        palliative_hits = keys.join(
-            days,
-            (keys["patient_id"] == days["claim_patient"])
-            & days["service_date"].between(keys["index_start"], keys["index_end"]),
-            "left_semi",
-        ).select("period_id", "patient_id", F.lit(True).alias("palliative_claim"))
+        runs = self.periods_df.select("period_id", F.col("index_start").alias("run_start"),
+                                      F.col("index_end").alias("run_end"))
+        palliative_hits = (
+            palliative_days.join(F.broadcast(runs),
+                                 F.col("service_date").between(F.col("run_start"), F.col("run_end")), "inner")
+            .select("period_id", "patient_id").distinct()
+            .withColumn("palliative_claim", F.lit(True))
+        )
 
         s = self.spec
         end = F.col("index_end")
@@ -171,23 +173,20 @@ class MeasureRun:
             passes = passes & F.col(rule)
         return flagged.withColumn("in_denominator", passes)
 
-    def followup_for(self, episodes: DataFrame) -> DataFrame:
-        """Latest follow-up (date, score text, remission) of each (patient, index date)."""
+    def with_followup(self, frame: DataFrame, keys: list[str]) -> DataFrame:
+        """Add the latest follow-up (date, score text, remission) to each row of ``frame``."""
         t, s = self.tables, self.spec
-        envelope = followup_envelope(self.periods, s)
-        answers = phq_score_answers(t, visit_dates=envelope)
+        answers = phq_score_answers(t, visit_dates=followup_envelope(self.periods, s))
         if self.score_order == "numeric":
-            fu = latest_numeric_followup(episodes, daily_numeric_scores(t, answers), s.months,
-                                         s.followup_tolerance_days)
-            return fu.select(
-                "patient_id", "index_date", "follow_up_date",
-                F.coalesce(F.col("latest_value").cast("string"), F.lit("")).alias("latest_score"),
-                F.coalesce(F.col("latest_value") < s.remission_below, F.lit(False)).alias("remission"),
-            )
+            out = attach_latest_numeric_followup(frame, daily_numeric_scores(t, answers), s.months, keys,
+                                                 s.followup_tolerance_days)
+            return out.withColumn("latest_score", F.coalesce(F.col("latest_value").cast("string"), F.lit(""))) \
+                .withColumn("remission", F.coalesce(F.col("latest_value") < s.remission_below, F.lit(False))) \
+                .drop("latest_value")
         if self.score_order != "text":
             raise ValueError(f"unknown score_order {self.score_order!r}")
-        fu = latest_followup(episodes, daily_phq_scores(t, answers), s.months, s.followup_tolerance_days)
-        return fu.withColumn("remission", is_remission(F.col("latest_score"), s.remission_below))
+        out = attach_latest_followup(frame, daily_phq_scores(t, answers), s.months, keys, s.followup_tolerance_days)
+        return out.withColumn("remission", is_remission(F.col("latest_score"), s.remission_below))
 
     @cached_property
     def detail(self) -> DataFrame:
@@ -196,15 +195,14 @@ class MeasureRun:
         Follow-up is looked up only for patients who pass every rule.
         """
         eligible = self.eligibility.filter("in_denominator")
-        fu = self.followup_for(eligible.select("patient_id", "index_date"))
-        return eligible.join(fu, ["patient_id", "index_date"], "left").select(
+        return self.with_followup(eligible, ["period_id", "patient_id"]).select(
             "period_id", "index_start", "index_end", "patient_id", "clinic", "clinic_key", "provider",
             "provider_id", F.col("control_no").alias("account_no"), "last_name", "first_name", "dob",
             "index_date", "episode_no", us_date_text("index_date").alias("initial_phq"),
             F.col("follow_up_date").alias("follow_up"),
             us_date_text("follow_up_date").alias("follow_up_date"),
-            F.coalesce(F.col("latest_score"), F.lit("")).alias("latest_phq_score"),
-            F.coalesce(F.col("remission"), F.lit(False)).alias("remission"),
+            F.col("latest_score").alias("latest_phq_score"),
+            "remission",
         )
 
     def with_periods(self, df: DataFrame, *columns: str) -> DataFrame:
@@ -299,13 +297,9 @@ def episodes_in_window(run: MeasureRun) -> DataFrame:
 
 def latest_followup_report(run: MeasureRun) -> DataFrame:
     """Latest follow-up of every in-window patient, before population rules and exclusions."""
-    win = run.in_window.select("patient_id", "account_no", "index_date")
-    fu = run.followup_for(win.select("patient_id", "index_date"))
-    return win.join(fu, ["patient_id", "index_date"], "left").select(
-        "patient_id", "account_no", "index_date", "follow_up_date",
-        F.coalesce(F.col("latest_score"), F.lit("")).alias("latest_score"),
-        F.coalesce(F.col("remission"), F.lit(False)).alias("remission"),
-    )
+    win = run.in_window.select("period_id", "patient_id", "account_no", "index_date")
+    return run.with_followup(win, ["period_id", "patient_id"]).select(
+        "patient_id", "account_no", "index_date", "follow_up_date", "latest_score", "remission")
 
 
 def exclusion_reasons(run: MeasureRun) -> DataFrame:

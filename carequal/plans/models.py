@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carequal.functions.expressions import completed_years, is_remission, parse_text_date
 from carequal.operators.episodes import episode_patients, index_episodes
-from carequal.operators.followup import latest_followup
+from carequal.operators.followup import attach_latest_followup
 from carequal.operators.observations import daily_phq_scores, phq_score_answers, qualifying_phq_events
 from carequal.plans.measure import measure_run
 from carequal.sources.tables import ClinicalTables
@@ -78,8 +78,8 @@ def _history(t: ClinicalTables, before: dt.date) -> DataFrame:
     """Past episodes whose follow-up band closed before ``before``, with their 6-month outcome."""
     episodes = episode_patients(index_episodes(qualifying_phq_events(t)), t.patients)
     closed = episodes.filter(F.date_add(F.add_months("index_date", 6), 60) < F.lit(before))
-    fu = latest_followup(closed.select("patient_id", "index_date"), daily_phq_scores(t), 6)
-    return closed.join(fu, ["patient_id", "index_date"], "left").select(
+    fu = attach_latest_followup(closed, daily_phq_scores(t), 6, ["patient_id", "index_date"])
+    return fu.select(
         "patient_id", "account_no", "index_date", "episode_no",
         F.col("follow_up_date").isNotNull().cast("double").alias("attended"),
         (~is_remission(F.coalesce(F.col("latest_score"), F.lit("")))).cast("double").alias("not_remitted"),
