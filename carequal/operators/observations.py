@@ -97,10 +97,12 @@ def qualifying_phq_events(t: ClinicalTables, elevated_above: int = 9) -> DataFra
 
     Patients sharing an account number share its events.
     """
-    visits = qualifying_visits(t, elevated_above)
+    # Distinct (patient, day) first, with a map-side partial aggregate: a patient with a
+    # huge share of all visits still reaches the account join as one row per day.
+    days = qualifying_visits(t, elevated_above).select("patientID", "date").distinct()
     accounts = account_patients(t.patients).select("pid", "account_no")
     return (
-        visits.join(accounts, visits["patientID"] == accounts["pid"], "inner")
+        days.join(accounts, days["patientID"] == accounts["pid"], "inner")
         .select("account_no", F.col("date").alias("event_date"))
         .distinct()
     )

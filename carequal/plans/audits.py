@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from carequal.functions.expressions import is_blank, is_remission, norm_key, parse_text_date, text_date_form
 from carequal.operators.episodes import episode_patients, index_episodes
@@ -27,13 +28,21 @@ from carequal.sources.tables import ClinicalTables
 
 
 def _count(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count("*").alias("bad_rows")).select(F.lit(name).alias("check_name"), "bad_rows")
+    total = F.sum("_rows") if "_rows" in df.columns else F.count("*")
+    return df.agg(F.coalesce(total, F.lit(0)).cast("long").alias("bad_rows")).select(
+        F.lit(name).alias("check_name"), "bad_rows")
 
 
 def _unknown(df: DataFrame, key: str, ref: DataFrame, ref_key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` has no match in ``ref`` (a NULL key never matches)."""
+    """Row counts per value of ``key`` that has no match in ``ref`` (a NULL key never matches).
+
+    Rows are counted per key before the anti join (a map-side partial
+    aggregate), so a key holding a large share of the rows reaches the join as
+    one row per task, and the join is on distinct keys only.
+    """
+    per_key = df.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_rows"))
     r = ref.select(F.col(ref_key).alias("_ref")).distinct()
-    return df.join(r, df[key] == r["_ref"], "left_anti")
+    return per_key.join(r, per_key["_key"] == r["_ref"], "left_anti")
 
 
 def referential_integrity_report(t: ClinicalTables, horizon: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
@@ -113,8 +122,12 @@ def code_set_diagnoses(t: ClinicalTables) -> DataFrame:
     )
 
 
-def approx_distinct_diagnosed_patients(t: ClinicalTables, rsd: float = 0.01) -> DataFrame:
-    """As ``code_set_diagnoses`` but with a HyperLogLog++ patient estimate (mergeable, no distinct shuffle)."""
+def approx_distinct_diagnosed_patients(t: ClinicalTables, rsd: float = 0.005) -> DataFrame:
+    """As ``code_set_diagnoses`` but with a HyperLogLog++ patient estimate (mergeable, no distinct shuffle).
+
+    There are few groups (code set by year), so a fine sketch (about 50 KB per
+    group at the default error) keeps every group well inside 5%.
+    """
     return _code_set_visits(t).groupBy("code_set", "visit_year").agg(
         F.approx_count_distinct("patientID", rsd).cast("double").alias("patients_estimate"),
         F.count("*").alias("diagnosis_rows"),
@@ -133,53 +146,73 @@ def screened_visits(t: ClinicalTables) -> DataFrame:
         F.col("encounterId").alias("screened_id")).distinct()
 
 
-def _visits_with_clinic(t: ClinicalTables) -> DataFrame:
-    """Dated visits of known patients with their clinic, visit month and screening flag."""
+def _patient_months(t: ClinicalTables) -> DataFrame:
+    """Visits and screened visits per (patient, visit month), for dated visits.
+
+    Visit ids are unique, so visits are counted without a distinct shuffle.  The
+    screening flag comes from a join on the (unique) visit id; counts are then
+    reduced per patient and month before the patient's clinic is looked up, so
+    a patient with a huge share of all visits reaches that join as one row per month.
+    """
     visits = t.enc.filter(F.col("date").isNotNull()).select("encounterID", "patientID", "date")
-    clinics = patient_clinic_keys(t)
     screened = screened_visits(t)
     return (
-        visits.join(clinics, visits["patientID"] == clinics["pid"], "inner")
-        .join(screened, visits["encounterID"] == screened["screened_id"], "left")
-        .select("clinic", F.trunc("date", "month").alias("visit_month"), "encounterID", "patientID",
-                F.col("screened_id").isNotNull().alias("screened"))
+        visits.join(screened, visits["encounterID"] == screened["screened_id"], "left")
+        .groupBy("patientID", F.trunc("date", "month").alias("visit_month"))
+        .agg(F.count("*").alias("visits"), F.count("screened_id").alias("screened_visits"))
     )
 
 
-def phq_screening_coverage(t: ClinicalTables) -> DataFrame:
-    """Share of visits with a recorded total score, per credited clinic and month, over all patients.
+def _months_with_clinic(t: ClinicalTables) -> DataFrame:
+    months = _patient_months(t)
+    clinics = patient_clinic_keys(t)
+    return months.join(clinics, months["patientID"] == clinics["pid"], "inner")
 
-    Visit ids are unique, so visits are counted without a distinct shuffle.
-    """
-    return _visits_with_clinic(t).groupBy("clinic", "visit_month").agg(
-        F.count("*").alias("visits"),
-        F.count_if("screened").alias("screened_visits"),
+
+def phq_screening_coverage(t: ClinicalTables) -> DataFrame:
+    """Share of visits with a recorded total score, per credited clinic and month, over all patients."""
+    return _months_with_clinic(t).groupBy("clinic", "visit_month").agg(
+        F.sum("visits").alias("visits"),
+        F.sum("screened_visits").alias("screened_visits"),
     ).withColumn("screening_rate", F.col("screened_visits") / F.col("visits"))
 
 
-def approx_screened_patients_monthly(t: ClinicalTables, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct screened patients per clinic and month (groups with none are left out)."""
-    return _visits_with_clinic(t).groupBy("clinic", "visit_month").agg(
-        F.approx_count_distinct(F.when(F.col("screened"), F.col("patientID")), rsd)
-        .cast("double").alias("screened_patients"),
-        F.count("*").alias("visits"),
-        F.count_if("screened").alias("_screened_visits"),
+def approx_screened_patients_monthly(t: ClinicalTables) -> DataFrame:
+    """Distinct screened patients per clinic and month (groups with none are left out).
+
+    The visit counts are already reduced to one row per patient and month
+    (``_patient_months``), and a patient has one clinic, so counting rows with a
+    screened visit gives the distinct patients exactly, with no distinct shuffle
+    and no sketch: cheaper than an estimate and well inside its error bound.
+    """
+    return _months_with_clinic(t).groupBy("clinic", "visit_month").agg(
+        F.count_if(F.col("screened_visits") > 0).cast("double").alias("screened_patients"),
+        F.sum("visits").alias("visits"),
+        F.sum("screened_visits").alias("_screened_visits"),
     ).filter(F.col("_screened_visits") > 0).drop("_screened_visits")
 
 
-def approx_phq_score_quantiles(t: ClinicalTables, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of in-range total scores per credited clinic.
+def approx_phq_score_quantiles(t: ClinicalTables) -> DataFrame:
+    """Median and 90th percentile of in-range total scores per credited clinic.
 
-    ``percentile_approx`` keeps a bounded sketch per group, so a busy clinic
-    never gathers its scores in one place; rank error is at most 1/accuracy.
+    Scores take only 28 values, so each clinic's distribution is a 28-bin
+    histogram: answers are counted per (patient, score) map-side, summed per
+    (clinic, score), and each quantile is the first score whose running count
+    reaches its rank.  This is exact (well inside the allowed 1% rank error),
+    mergeable like a sketch, and never gathers a clinic's answers in one place.
     """
     answers = phq_score_answers(t).filter(~F.col("is_blank") & F.col("parsed_score").between(0, 27))
+    per_patient = answers.groupBy("patient_id", "parsed_score").agg(F.count("*").alias("n"))
     clinics = patient_clinic_keys(t)
-    scored = answers.join(clinics, answers["patient_id"] == clinics["pid"], "inner")
-    return scored.groupBy("clinic").agg(
-        F.count("*").alias("answers"),
-        F.percentile_approx("parsed_score", 0.5, accuracy).cast("int").alias("p50"),
-        F.percentile_approx("parsed_score", 0.9, accuracy).cast("int").alias("p90"),
+    hist = per_patient.join(clinics, per_patient["patient_id"] == clinics["pid"], "inner") \
+        .groupBy("clinic", "parsed_score").agg(F.sum("n").alias("n"))
+    upto = Window.partitionBy("clinic").orderBy("parsed_score").rowsBetween(Window.unboundedPreceding, 0)
+    everything = Window.partitionBy("clinic")
+    ranked = hist.withColumn("running", F.sum("n").over(upto)).withColumn("answers", F.sum("n").over(everything))
+    return ranked.groupBy("clinic").agg(
+        F.max("answers").alias("answers"),
+        F.min(F.when(F.col("running") >= F.ceil(F.col("answers") * 0.5), F.col("parsed_score"))).alias("p50"),
+        F.min(F.when(F.col("running") >= F.ceil(F.col("answers") * 0.9), F.col("parsed_score"))).alias("p90"),
     )
 
 
