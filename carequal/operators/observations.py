@@ -44,13 +44,23 @@ def phq_score_answers(t: ClinicalTables, question: Question = PHQ_TOTAL,
     )
 
 
-def code_set_column(code: F.Column) -> F.Column:
-    """Name of the measure code set holding ``code`` (already normalised), else NULL."""
-    expr = None
-    for name, codes in CODE_SETS.items():
-        expr = (F.when(code.isin(*codes), F.lit(name)) if expr is None
-                else expr.when(code.isin(*codes), F.lit(name)))
-    return expr
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _in_codes(column: str, codes) -> str:
+    return f"`{column}` IN ({', '.join(_sql_text(c) for c in codes)})"
+
+
+def code_set_column(column: str, sets=None) -> F.Column:
+    """Name of the measure code set holding the (normalised) code in ``column``, else NULL.
+
+    Built as one SQL expression, so the code lists cost one call to the JVM
+    rather than one per code.
+    """
+    names = sets or tuple(CODE_SETS)
+    cases = " ".join(f"WHEN {_in_codes(column, CODE_SETS[n])} THEN {_sql_text(n)}" for n in names)
+    return F.expr(f"CASE {cases} END")
 
 
 def diagnosis_code_lookup(itemdetail: DataFrame) -> DataFrame:
@@ -58,7 +68,7 @@ def diagnosis_code_lookup(itemdetail: DataFrame) -> DataFrame:
     return itemdetail.filter(F.col("propID") == ICD_PROPERTY).select(
         F.col("itemID"),
         norm_key("value").alias("code"),
-    ).withColumn("code_set", code_set_column(F.col("code")))
+    ).withColumn("code_set", code_set_column("code"))
 
 
 def code_set_items(itemdetail: DataFrame, *sets: str) -> DataFrame:
@@ -69,8 +79,10 @@ def code_set_items(itemdetail: DataFrame, *sets: str) -> DataFrame:
     """
     codes = [c for s in sets for c in CODE_SETS[s]]
     return (
-        itemdetail.filter((F.col("propID") == ICD_PROPERTY) & norm_key("value").isin(*codes))
-        .select("itemID", code_set_column(norm_key("value")).alias("code_set"))
+        itemdetail.filter(F.col("propID") == ICD_PROPERTY)
+        .select("itemID", norm_key("value").alias("_code"))
+        .filter(F.expr(_in_codes("_code", codes)))
+        .select("itemID", code_set_column("_code", sets).alias("code_set"))
     )
 
 

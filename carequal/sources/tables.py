@@ -29,10 +29,23 @@ def check_schema(name: str, df: DataFrame, declared: StructType | None = None) -
     return df.select(*[f.name for f in declared.fields])
 
 
-def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read ``{location}/{name}.{fmt}`` and check it against the declared schema."""
-    df = spark.read.format(fmt).load(f"{location.rstrip('/')}/{name}.{fmt}")
-    return check_schema(name, df)
+# Formats whose files carry column names, so a declared schema is matched by name.
+SELF_DESCRIBING = ("parquet", "orc")
+
+
+def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet",
+               verify: bool = False) -> DataFrame:
+    """Read ``{location}/{name}.{fmt}`` with its declared schema.
+
+    For Parquet and ORC the declared schema is handed to the reader, so no
+    job is spent inferring it; a stored type that cannot be read as declared
+    fails the scan.  ``verify=True`` (and any other format) infers the stored
+    schema instead and fails early on a missing column or a different type.
+    """
+    path = f"{location.rstrip('/')}/{name}.{fmt}"
+    if fmt in SELF_DESCRIBING and not verify:
+        return spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
+    return check_schema(name, spark.read.format(fmt).load(path))
 
 
 @dataclass(frozen=True)
@@ -61,10 +74,12 @@ class ClinicalTables:
         return ClinicalTables(**current)
 
 
-def clinical_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> ClinicalTables:
+def clinical_tables(spark: SparkSession, location: str, fmt: str = "parquet",
+                    verify: bool = False) -> ClinicalTables:
     """Lazily read all eleven source tables from ``location`` (one file or folder per table).
 
     Nothing is scanned here; each query prunes columns and pushes its filters
-    into these scans.
+    into these scans.  ``verify=True`` checks every stored schema first.
     """
-    return ClinicalTables(**{f.name: read_table(spark, location, f.name, fmt) for f in fields(ClinicalTables)})
+    return ClinicalTables(**{f.name: read_table(spark, location, f.name, fmt, verify)
+                             for f in fields(ClinicalTables)})
