@@ -112,6 +112,19 @@ def rounded_rate(numerator: Column | str, denominator: Column | str) -> Column:
     return F.when(d > 0, (hundredths.cast("decimal(9,2)") / 100).cast("decimal(5,2)"))
 
 
+def rate_per_thousand(count: Column | str, population: Column | str) -> Column:
+    """count per 1,000 of population, rounded to two decimals with halves going up, as decimal(9,2).
+
+    Exact integer arithmetic, as in ``rounded_rate``; NULL when the population is zero.
+    """
+    n = col(count).cast("long")
+    d = col(population).cast("long")
+    a = n * 200000 + d
+    b = d * 2
+    hundredths = ((a - F.pmod(a, b)) / b).cast("long")
+    return F.when(d > 0, (hundredths.cast("decimal(11,2)") / 100).cast("decimal(9,2)"))
+
+
 def completed_years(born: Column | str, on: Column | str) -> Column:
     """Whole years from ``born`` to ``on``: the age reached on that date."""
     b, o = col(born), col(on)

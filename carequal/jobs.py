@@ -19,7 +19,7 @@ from carequal.operators import exclusions as ex
 from carequal.operators import observations as ob
 from carequal.operators import population as pop
 from carequal.operators.followup import followup_band_matches
-from carequal.plans import audits, history, measure
+from carequal.plans import audits, history, measure, outcomes
 from carequal.plans.models import followup_attendance_model as _attendance_model
 from carequal.plans.models import nonremission_risk_model as _risk_model
 from carequal.session import fresh_path
@@ -329,6 +329,20 @@ def followup_completion_rates(spark: SparkSession, location: str, as_of=DEFAULT_
     return measure.followup_completion_rates(_run(spark, location, months, as_of))
 
 
+def remission_by_initial_severity(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+                                  months: int = 6) -> DataFrame:
+    """Remission counts and rates by the index visit's score band (10-14, 15-19, 20+)."""
+    return outcomes.remission_by_initial_severity(_run(spark, location, months, as_of))
+
+
+def clinic_episode_incidence(spark: SparkSession, location: str, first_month=None, last_month=None,
+                             months: int = 6) -> DataFrame:
+    """New depression episodes per clinic and month per 1,000 active patients of the measure's ages."""
+    first = dt.date.fromisoformat(str(first_month)) if first_month else None
+    last = dt.date.fromisoformat(str(last_month)) if last_month else None
+    return outcomes.clinic_episode_incidence(clinical_tables(spark, location), spec_for(months), first, last)
+
+
 def remission_rate_trend(spark: SparkSession, location: str, first_month=TREND_FIRST,
                          last_month=TREND_LAST) -> DataFrame:
     """Clinic and overall rates for every run month in a range, both measures, long form."""

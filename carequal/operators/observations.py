@@ -91,12 +91,23 @@ def account_patients(patients: DataFrame) -> DataFrame:
     return patients.filter(F.col("ControlNo").isNotNull()).withColumn("account_no", norm_key("ControlNo"))
 
 
+def elevated_answers(structhpi: DataFrame, elevated_above: int = 9) -> DataFrame:
+    """Total-score answers above ``elevated_above``: ``encounterId, score``."""
+    answers = question_answers(structhpi)
+    return answers.filter(~is_blank("value") & (parse_score("value") > elevated_above)).select(
+        "encounterId", parse_score("value").alias("score"))
+
+
+def depression_visit_ids(t: ClinicalTables) -> DataFrame:
+    """Visit ids with a diagnosis in the depression code set."""
+    depression = code_set_items(t.itemdetail, "depression").select("itemID")
+    return t.diagnosis.join(depression, t.diagnosis["ItemId"] == depression["itemID"], "left_semi").select("EncounterId")
+
+
 def qualifying_visits(t: ClinicalTables, elevated_above: int = 9) -> DataFrame:
     """Dated visits with an elevated total score and a depression diagnosis on the same visit."""
-    answers = question_answers(t.structhpi)
-    elevated = answers.filter(~is_blank("value") & (parse_score("value") > elevated_above)).select("encounterId")
-    depression = code_set_items(t.itemdetail, "depression").select("itemID")
-    dx = t.diagnosis.join(depression, t.diagnosis["ItemId"] == depression["itemID"], "left_semi").select("EncounterId")
+    elevated = elevated_answers(t.structhpi, elevated_above).select("encounterId")
+    dx = depression_visit_ids(t)
     visits = t.enc.filter(F.col("date").isNotNull()).select("encounterID", "patientID", "date")
     return (
         visits.join(elevated, visits["encounterID"] == elevated["encounterId"], "left_semi")
@@ -104,6 +115,34 @@ def qualifying_visits(t: ClinicalTables, elevated_above: int = 9) -> DataFrame:
     )
 
 
+def index_day_scores(t: ClinicalTables, elevated_above: int = 9,
+                     visit_dates: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Per account and qualifying day, the highest elevated score on that day's qualifying visits.
+
+    ``account_no, event_date, index_score``: the severity an episode started
+    with, when the day is an episode start.  ``visit_dates`` limits the days
+    (pushed to the visit scan).  Both groupings are max aggregates, combined
+    map-side, so a busy patient or account reaches each shuffle as one row per day.
+    """
+    visits = t.enc.filter(F.col("date").isNotNull())
+    if visit_dates is not None:
+        visits = visits.filter(F.col("date").between(F.lit(visit_dates[0]), F.lit(visit_dates[1])))
+    visits = visits.select("encounterID", "patientID", "date")
+    elevated = elevated_answers(t.structhpi, elevated_above)
+    dx = depression_visit_ids(t)
+    per_patient = (
+        visits.join(elevated, visits["encounterID"] == elevated["encounterId"], "inner")
+        .join(dx, visits["encounterID"] == dx["EncounterId"], "left_semi")
+        .groupBy("patientID", "date").agg(F.max("score").alias("score"))
+    )
+    accounts = account_patients(t.patients).select("pid", "account_no")
+    return (
+        per_patient.join(accounts, per_patient["patientID"] == accounts["pid"], "inner")
+        .groupBy("account_no", F.col("date").alias("event_date"))
+        .agg(F.max("score").alias("index_score"))
+    )
+
+
 def qualifying_phq_events(t: ClinicalTables, elevated_above: int = 9) -> DataFrame:
     """Distinct (account_no, event_date) pairs of qualifying visits.
 

@@ -423,6 +423,48 @@ FROM (SELECT * FROM c UNION ALL SELECT * FROM a) x
 """
 
 
+INDEX_DAY_SCORES = f"""
+SELECT upper(rtrim(p.ControlNo)) AS account_no, e.date AS event_date, max({score_of('h.value')}) AS index_score
+FROM enc e JOIN patients p ON p.pid = e.patientID
+JOIN structhpi h ON h.encounterId = e.encounterID AND {PHQ_FILTER}
+WHERE e.date IS NOT NULL AND p.ControlNo IS NOT NULL
+  AND h.value IS NOT NULL AND rtrim(h.value) <> '' AND {score_of('h.value')} > 9
+  AND EXISTS (SELECT 1 FROM diagnosis d JOIN itemdetail i ON i.itemID = d.ItemId AND i.propID = 13
+              WHERE d.EncounterId = e.encounterID AND upper(rtrim(i.value)) IN ({_codes(DEPRESSION)}))
+GROUP BY 1, 2
+"""
+
+REMISSION_BY_INITIAL_SEVERITY = f"""
+WITH det AS (@DETAIL@), s AS ({INDEX_DAY_SCORES}),
+b AS (SELECT det.remission,
+             CASE WHEN s.index_score >= 20 THEN '20+' WHEN s.index_score >= 15 THEN '15-19'
+                  WHEN s.index_score >= 10 THEN '10-14' ELSE 'below 10' END AS severity_band
+      FROM det JOIN s ON s.account_no = upper(rtrim(det.account_no))
+       AND s.event_date = CAST(strptime(det.initial_phq, '%m/%d/%Y') AS DATE))
+SELECT severity_band, count(*) AS denominator, count(*) FILTER (WHERE remission) AS numerator,
+       {rate_of('count(*) FILTER (WHERE remission)', 'count(*)')} AS rate,
+       DATE '@REPORT_START@' AS report_start, DATE '@REPORT_END@' AS report_end
+FROM b GROUP BY severity_band
+"""
+
+CLINIC_EPISODE_INCIDENCE = f"""
+WITH ep AS ({INDEX_EPISODES}),
+starts AS (SELECT DISTINCT p.pid, CAST(date_trunc('month', ep.index_date) AS DATE) AS month
+           FROM ep JOIN patients p ON upper(rtrim(p.ControlNo)) = ep.account_no),
+seen AS (SELECT DISTINCT patientID AS pid, CAST(date_trunc('month', date) AS DATE) AS month
+         FROM enc WHERE date IS NOT NULL),
+pa AS ({PROVIDER_CLINIC_ATTRIBUTION}),
+pop AS (SELECT s.pid, s.month, upper(rtrim(pa.clinic)) AS clinic
+        FROM seen s JOIN users u ON u.uid = s.pid JOIN pa ON pa.pid = s.pid
+        WHERE u.delFlag = 0 AND u.UserType = 3 AND u.status = 0
+          AND u.ptDob BETWEEN CAST(s.month - INTERVAL 216 MONTH AS DATE) AND CAST(s.month - INTERVAL 60 MONTH AS DATE))
+SELECT pop.clinic, pop.month, count(*) AS active_patients, count(st.pid) AS new_episodes,
+       CAST(((200000 * count(st.pid) + count(*)) // (2 * count(*))) * 0.01 AS DECIMAL(9,2)) AS per_1000
+FROM pop LEFT JOIN starts st ON st.pid = pop.pid AND st.month = pop.month
+GROUP BY pop.clinic, pop.month
+"""
+
+
 def render(sql: str, **params) -> str:
     for key, value in params.items():
         sql = sql.replace(f"@{key.upper()}@", str(value))
@@ -488,5 +530,8 @@ def reference_queries(as_of: dt.date = DEFAULT_AS_OF) -> dict[str, str]:
         out[f"remission_{months}m_scorecard_numeric"] = render(SCORECARD.replace("@DETAIL@", numeric), **params)
         out[f"clinic_remission_rates_{months}m"] = render(CLINIC_REMISSION_RATES.replace("@DETAIL@", detail), **params)
         out[f"org_remission_rate_{months}m"] = render(ORG_REMISSION_RATE.replace("@DETAIL@", detail), **params)
+    out["remission_by_initial_severity"] = render(
+        REMISSION_BY_INITIAL_SEVERITY.replace("@DETAIL@", patient_detail_sql(6, as_of)), **p6)
+    out["clinic_episode_incidence"] = CLINIC_EPISODE_INCIDENCE
     out["followup_completion_rates"] = FOLLOWUP_COMPLETION_RATES.replace("@DETAIL@", patient_detail_sql(6, as_of))
     return out
