@@ -99,14 +99,25 @@ def elevated_answers(structhpi: DataFrame, elevated_above: int = 9) -> DataFrame
 
 
 def depression_visit_ids(t: ClinicalTables) -> DataFrame:
-    """Visit ids with a diagnosis in the depression code set."""
+    """Distinct visit ids with a diagnosis in the depression code set.
+
+    Made distinct with a map-side partial aggregate, so a visit carrying a
+    huge number of diagnosis rows reaches the visit join as one row per task.
+    """
     depression = code_set_items(t.itemdetail, "depression").select("itemID")
-    return t.diagnosis.join(depression, t.diagnosis["ItemId"] == depression["itemID"], "left_semi").select("EncounterId")
+    return (
+        t.diagnosis.join(depression, t.diagnosis["ItemId"] == depression["itemID"], "left_semi")
+        .select("EncounterId").distinct()
+    )
 
 
 def qualifying_visits(t: ClinicalTables, elevated_above: int = 9) -> DataFrame:
-    """Dated visits with an elevated total score and a depression diagnosis on the same visit."""
-    elevated = elevated_answers(t.structhpi, elevated_above).select("encounterId")
+    """Dated visits with an elevated total score and a depression diagnosis on the same visit.
+
+    Both filtering sides are distinct visit ids, so repeated answers or
+    diagnoses of one visit never pile up in one task of the semi joins.
+    """
+    elevated = elevated_answers(t.structhpi, elevated_above).select("encounterId").distinct()
     dx = depression_visit_ids(t)
     visits = t.enc.filter(F.col("date").isNotNull()).select("encounterID", "patientID", "date")
     return (
@@ -128,7 +139,8 @@ def index_day_scores(t: ClinicalTables, elevated_above: int = 9,
     if visit_dates is not None:
         visits = visits.filter(F.col("date").between(F.lit(visit_dates[0]), F.lit(visit_dates[1])))
     visits = visits.select("encounterID", "patientID", "date")
-    elevated = elevated_answers(t.structhpi, elevated_above)
+    elevated = elevated_answers(t.structhpi, elevated_above).groupBy("encounterId").agg(
+        F.max("score").alias("score"))
     dx = depression_visit_ids(t)
     per_patient = (
         visits.join(elevated, visits["encounterID"] == elevated["encounterId"], "inner")
