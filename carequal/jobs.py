@@ -343,6 +343,12 @@ def clinic_episode_incidence(spark: SparkSession, location: str, first_month=Non
     return outcomes.clinic_episode_incidence(clinical_tables(spark, location), spec_for(months), first, last)
 
 
+def provider_panel_followup_gaps(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, months: int = 6,
+                                 horizon_days: int = 30) -> DataFrame:
+    """Outreach list per provider: eligible patients whose follow-up band closes soon with no score yet."""
+    return outcomes.followup_outreach(clinical_tables(spark, location), months, as_of, horizon_days)
+
+
 def remission_rate_trend(spark: SparkSession, location: str, first_month=TREND_FIRST,
                          last_month=TREND_LAST) -> DataFrame:
     """Clinic and overall rates for every run month in a range, both measures, long form."""

@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 
 from carequal.functions.expressions import norm_key, rate_per_thousand, rounded_rate
 from carequal.operators.episodes import index_episodes
-from carequal.operators.observations import account_patients, index_day_scores, qualifying_phq_events
+from carequal.operators.followup import band_end, band_start
+from carequal.operators.observations import (
+    account_patients,
+    daily_phq_scores,
+    index_day_scores,
+    phq_score_answers,
+    qualifying_phq_events,
+)
 from carequal.operators.population import in_age_band, is_active_user, provider_clinic_attribution
 from carequal.plans.measure import MeasureRun
 from carequal.plans.periods import index_envelope
 from carequal.sources.tables import ClinicalTables
-from carequal.spec import REMISSION_6M, MeasureSpec
+from carequal.spec import REMISSION_6M, MeasureSpec, Period, add_months, as_date, spec_for
 
 # Total-score bands of the index visit: lower bound and label, highest band first.
 SEVERITY_BANDS: tuple[tuple[int, str], ...] = ((20, "20+"), (15, "15-19"), (10, "10-14"))
@@ -113,3 +120,45 @@ def clinic_episode_incidence(t: ClinicalTables, spec: MeasureSpec = REMISSION_6M
         "clinic", "month", "active_patients", "new_episodes",
         rate_per_thousand("new_episodes", "active_patients").alias("per_1000"),
     )
+
+
+def followup_outreach(t: ClinicalTables, months: int, as_of: dt.date | str, horizon_days: int = 30) -> DataFrame:
+    """Per provider, eligible episode patients whose follow-up band closes within ``horizon_days``
+    of ``as_of`` and who have no real score in the band on or before ``as_of``.
+
+    The episodes considered are those whose band (index date + N months, plus or
+    minus the tolerance) ends between ``as_of`` and ``as_of + horizon_days``.
+    Their index dates form a short window that is scored like a measure run:
+    the same population rules and exclusions, judged at that window's start
+    and end.  Scores recorded after ``as_of`` are ignored, so a past run date
+    gives the list as it stood then.
+
+    Columns: provider_id, provider, clinic, patient_id, last_name, first_name,
+    index_date, band_start, band_end, days_left (days from ``as_of`` to the
+    band's last day).  The score check is an anti join partitioned by patient
+    with a range test, never a nested loop.
+    """
+    spec = spec_for(months)
+    as_of = as_date(as_of)
+    tol = dt.timedelta(days=spec.followup_tolerance_days)
+    last_close = as_of + dt.timedelta(days=horizon_days)
+    # Month-end clamping moves index date + N months by at most three days.
+    slack = dt.timedelta(days=3)
+    lo = add_months(as_of - tol, -months) - slack
+    hi = add_months(last_close - tol, -months) + slack
+    run = MeasureRun(t, spec, [Period(as_of, months, lo, hi, lo, hi)])
+
+    closing = (
+        run.eligibility.filter("in_denominator")
+        .select("provider_id", "provider", "clinic", "patient_id", "last_name", "first_name", "index_date")
+        .withColumn("band_start", band_start(F.col("index_date"), months, spec.followup_tolerance_days))
+        .withColumn("band_end", band_end(F.col("index_date"), months, spec.followup_tolerance_days))
+        .filter(F.col("band_end").between(F.lit(as_of), F.lit(last_close)))
+    )
+    answers = phq_score_answers(t, visit_dates=(add_months(lo, months) - tol, as_of))
+    scored_days = daily_phq_scores(t, answers).filter("has_nonblank").select(
+        F.col("patient_id").alias("_scored_patient"), F.col("visit_date").alias("_scored_day"))
+    scored = (closing["patient_id"] == scored_days["_scored_patient"]) & scored_days["_scored_day"].between(
+        closing["band_start"], F.lit(as_of))
+    return closing.join(scored_days, scored, "left_anti").withColumn(
+        "days_left", F.datediff(F.col("band_end"), F.lit(as_of)))

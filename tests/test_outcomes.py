@@ -88,3 +88,32 @@ def test_incidence_month_bounds_keep_episodes_chained_over_all_history(spark):
     c.visit(1, D(2019, 1, 10), scores=["15"], codes=["F32.1"])   # 12 months later: not a new episode
     got = _incidence(c, first_month=D(2019, 1, 1), last_month=D(2019, 1, 31))
     assert got == {("NORTHFIELD FAMILY MEDICINE", D(2019, 1, 1)): (1, 0, Decimal("0.00"))}
+
+
+def test_outreach_lists_open_bands_closing_within_the_horizon(spark):
+    # Run on 2020-12-15, 6-month measure, 30-day horizon: bands ending 2020-12-15 .. 2021-01-14.
+    c = base_clinic(spark)
+    cases = {
+        1: (D(2020, 4, 20), [], True),                          # band ends 2020-12-19, no score
+        2: (D(2020, 4, 20), [(D(2020, 10, 1), "7")], False),    # scored inside the band already
+        3: (D(2020, 4, 20), [(D(2020, 12, 17), "7")], True),    # score after the run date is ignored
+        4: (D(2020, 4, 20), [(D(2020, 10, 1), "")], True),      # a blank answer is no score
+        5: (D(2020, 3, 1), [], False),                          # band closed on 2020-10-30
+        6: (D(2020, 5, 16), [], False),                         # band ends 2021-01-15, past the horizon
+        7: (D(2020, 5, 15), [], True),                          # band ends 2021-01-14, the last day
+        8: (D(2020, 4, 16), [], True),                          # band ends on the run date
+        9: (D(2020, 4, 15), [], False),                         # band ended the day before
+        10: (D(2020, 4, 20), [(D(2020, 8, 1), "3")], True),     # score before the band opened
+    }
+    for pid, (index, scores, _) in cases.items():
+        c.patient(pid)
+        c.visit(pid, index, scores=["16"], codes=["F32.1"])
+        for day, score in scores:
+            c.visit(pid, day, scores=[score])
+    c.patient(11, delflag=1)                                    # inactive record: never listed
+    c.visit(11, D(2020, 4, 20), scores=["16"], codes=["F32.1"])
+    rows = {r.patient_id: r for r in outcomes.followup_outreach(c.tables(), 6, D(2020, 12, 15)).collect()}
+    assert set(rows) == {pid for pid, (_, _, listed) in cases.items() if listed}
+    assert (rows[1].band_end, rows[1].days_left) == (D(2020, 12, 19), 4)
+    assert (rows[7].days_left, rows[8].days_left) == (30, 0)
+    assert (rows[1].provider, rows[1].clinic) == ("Smith, Ann", "NORTHFIELD FAMILY MEDICINE")
