@@ -310,22 +310,27 @@ def measure_funnel(run: MeasureRun) -> DataFrame:
     """Patient counts at each step, from qualifying events to numerator, for auditing the rules.
 
     Each ``fails_*`` step counts in-window patients failing that rule on its
-    own, so those counts overlap.  All steps come from a handful of global
-    counts (partial aggregates, no large shuffle).
+    own, so those counts overlap.  The rule and denominator steps come from
+    one pass over the in-window patients with their follow-up attached (a
+    row's follow-up depends on that row alone, so the denominator counts equal
+    the patient detail's); all steps are global counts (partial aggregates).
     """
     listed = [key for _, key in run.clinics]
     fails = ("fails_active", "fails_alive", "fails_age", "fails_facility",
              "fails_bipolar", "fails_personality", "fails_hospice", "fails_palliative")
+    counted = F.col("in_denominator")
+    cohort = run.with_followup(run.eligibility, ["period_id", "patient_id"])
     parts = [
         (run.events, [("qualifying_events", F.count("*"))]),
         (run.episodes, [("episodes_all_history", F.count("*"))]),
-        (run.eligibility, [("in_window", F.count("*")),
-                           *[(name, F.count_if(~F.col(rule))) for rule, name in zip(RULES, fails)]]),
-        (run.detail, [
-            ("denominator", F.count("*")),
-            ("unlisted_clinic", F.count_if(~F.coalesce(F.col("clinic_key").isin(*listed), F.lit(False)))),
-            ("with_followup", F.count_if(F.col("follow_up").isNotNull())),
-            ("numerator", F.count_if("remission")),
+        (cohort, [
+            ("in_window", F.count("*")),
+            *[(name, F.count_if(~F.col(rule))) for rule, name in zip(RULES, fails)],
+            ("denominator", F.count_if(counted)),
+            ("unlisted_clinic",
+             F.count_if(counted & ~F.coalesce(F.col("clinic_key").isin(*listed), F.lit(False)))),
+            ("with_followup", F.count_if(counted & F.col("follow_up_date").isNotNull())),
+            ("numerator", F.count_if(counted & F.col("remission"))),
         ]),
     ]
     out = None
