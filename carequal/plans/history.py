@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
 from carequal.plans.measure import MeasureRun, multi_month_run, scorecard
+from carequal.session import work_dir
 from carequal.sources.tables import ClinicalTables
 from carequal.spec import SCORECARD_CLINICS, as_date, month_range
 
@@ -67,10 +68,13 @@ def score_history(spark: SparkSession, path: str, clinics=SCORECARD_CLINICS) ->
 def publish_scorecard(run: MeasureRun, path: str, mode: str = "append") -> DataFrame:
     """Score ``run``, write its row(s) to the history and return them.
 
-    The rows are kept (memory, then disk) so writing and returning them costs
-    one computation; a lost block is recomputed from the plan.
+    The rows are checkpointed to the session's shared checkpoint folder, so
+    writing and returning them costs one computation, they survive a lost
+    executor, and the returned frame no longer holds the measure plan (nor the
+    broadcast tables inside it) for as long as the caller keeps it.
     """
-    cards = scorecard(run).persist(StorageLevel.MEMORY_AND_DISK)
+    work_dir(run.spark)
+    cards = scorecard(run).checkpoint(eager=True)
     write_scorecards(cards, path, mode)
     return cards
 
