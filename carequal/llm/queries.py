@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequal.llm.exact_duplicates import mark_exact_duplicates, normalised
+from carequal.llm.near_duplicates import mark_near_duplicates
 from carequal.llm.packing import pack_sequences
 
 
@@ -24,3 +25,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     docs = docs.withColumn("text_sha256", F.sha2(normalised(F.col("text")), 256))
     return mark_exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their five-word shingles."""
+    return mark_near_duplicates(table(spark, folder, "documents"), percent=85)
