@@ -2,8 +2,8 @@
 
 A sketch has 256 registers of 8 bits: the number of leading zeros of the smallest hash in a bucket
 and the bits that follow.  Bands of registers put similar documents into common buckets.  In each
-bucket all members are first compared with one of them; after that, only members of different
-components are compared, so groups of many copies never expand into all their pairs.
+bucket all members are first compared with one of them; after that, only sketches of different
+components are compared, in blocks, so groups of many copies never expand into all their pairs.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carequal.llm.components import connected_components
@@ -24,8 +24,10 @@ SHINGLE_WORDS = 5
 ROUNDS, BUCKETS = 4, 64
 BAND_SIZE = 7
 BANDS = ROUNDS * BUCKETS // BAND_SIZE
-#: Estimates of a similarity have a standard deviation of about 0.025; pairs this far below the threshold are dropped.
-ESTIMATE_MARGIN = 0.13
+#: Pairs are dropped when their estimated similarity is so many standard deviations below the threshold.
+DEVIATIONS = 4
+#: Members of a bucket that are compared at once.
+BLOCK = 1000
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -80,12 +82,27 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
     return out.reshape(len(sets), -1)[:, _ORDER]
 
 
-def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Jaccard similarity from two arrays of registers, corrected for registers that agree by chance."""
-    chance = np.zeros(len(a))
+def look_similar(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, least: float) -> np.ndarray:
+    """Whether registers allow a Jaccard similarity of ``least``; ``sizes`` are those of the smaller sets.
+
+    The share of equal registers is corrected for those that agree by chance.
+    """
+    chance = np.zeros(np.broadcast_shapes(a.shape[:-1], b.shape[:-1]))
     for value in range(256):
-        chance += (a == value).mean(axis=1) * (b == value).mean(axis=1)
-    return ((a == b).mean(axis=1) - chance) / np.maximum(1e-9, 1 - chance)
+        chance += (a == value).mean(axis=-1) * (b == value).mean(axis=-1)
+    estimate = ((a == b).mean(axis=-1) - chance) / np.maximum(1e-9, 1 - chance)
+    draws = ROUNDS * BUCKETS * -np.expm1(-sizes / BUCKETS)
+    return estimate >= least - DEVIATIONS * np.sqrt(least * (1 - least) / draws)
+
+
+def _registers_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), ROUNDS * BUCKETS)
+
+
+def _band_keys() -> Column:
+    """The bucket of each band of ``sketch``."""
+    places = F.sequence(F.lit(0), F.lit(BANDS - 1))
+    return F.transform(places, lambda i: F.xxhash64(i, F.substring(F.col("sketch"), i * BAND_SIZE + 1, F.lit(BAND_SIZE))))
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
@@ -105,23 +122,69 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_id binary, sketch binary")
 
 
-def _likely(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Pairs whose sketches look similar enough."""
+def _near_hubs(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs of a bucket's first member with each other one, where their sketches look similar."""
 
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8) for k in (2, 3))
-                near = estimated_similarity(a.reshape(batch.num_rows, -1), b.reshape(batch.num_rows, -1)) >= least
-                yield batch.select([0, 1]).filter(pa.array(near))
+                sizes = np.minimum(batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy())
+                similar = look_similar(*(_registers_of(batch.column(f"sketch_{s}")) for s in "ab"), sizes, least)
+                yield batch.select(["a", "b"]).filter(pa.array(similar))
 
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("rep").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+    pairs = members.where("rep != hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
+    for side in "ab":
+        pairs = pairs.join(sets.select(*(F.col(c).alias(f"{c}_{side}") for c in ("rep", "size", "sketch"))), F.col(side) == F.col(f"rep_{side}"))
     kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(likely, f"a {kind}, b {kind}")
+    return pairs.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(near, f"a {kind}, b {kind}")
+
 
+def _near_others(members: DataFrame, components: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs from different components that share a bucket, where their sketches look similar.
+
+    All members are compared with those outside the bucket's largest component, a block with a block.
+    """
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    def near(table: pa.Table) -> pa.Table:
+        left = table["left"].to_numpy()
+        x, y = table.filter(pa.array(left)), table.filter(pa.array(~left))
+        found = []
+        if x.num_rows and y.num_rows:
+            rx, ry = _registers_of(x["sketch"]), _registers_of(y["sketch"])
+            size, other = x["size"].to_numpy(), y["size"].to_numpy()
+            id_y, part_y, main = y["rep"].to_numpy(), y["component"].to_numpy(), y["main"][0].as_py()
+            band = table["band"][0].as_py()
+            for k, (rep, part) in enumerate(zip(x["rep"].to_pylist(), x["component"].to_pylist(), strict=True)):
+                smaller, larger = np.minimum(size[k], other), np.maximum(size[k], other)
+                open_pair = (part_y != part) & ((part_y == main) | (id_y > rep)) & (smaller >= least * larger - 1e-9)
+                rows = np.flatnonzero(open_pair)
+                same = (ry[rows, : band * BAND_SIZE] == rx[k, : band * BAND_SIZE]).reshape(len(rows), band, BAND_SIZE)
+                rows = rows[~same.all(axis=2).any(axis=1)]  # the others were found in an earlier band's bucket
+                rows = rows[look_similar(rx[k], ry[rows], smaller[rows], least)]
+                found += [(rep, other_id) for other_id in id_y[rows].tolist()]
+        kind = table.schema.field("rep").type
+        return pa.table({"a": pa.array([a for a, _ in found], kind), "b": pa.array([b for _, b in found], kind)})
+
+    placed = members.where("members > 2").join(components.withColumnRenamed("node", "rep"), "rep", "left")
+    placed = saved(placed.withColumn("component", F.coalesce("component", "rep")), "placed")
+    counts = placed.groupBy("bucket", "component").count()
+    mixed = counts.groupBy("bucket").agg(
+        F.max_by("component", "count").alias("main"), (F.sum("count") - F.max("count")).alias("outside")
+    )
+    rows = placed.join(mixed.where("outside > 0"), "bucket").join(sets.select("rep", "size", "sketch"), "rep")
+    blocks = {True: F.ceil(F.col("outside") / BLOCK), False: F.ceil(F.col("members") / BLOCK)}
+    sides = []
+    for left, side in ((True, rows.where("component != main")), (False, rows)):
+        own = F.pmod(F.xxhash64("rep"), blocks[left])
+        other = F.explode(F.sequence(F.lit(0), blocks[not left] - 1))
+        side = side.withColumns({"left": F.lit(left), "own": own}).withColumn("other", other)
+        sides.append(side.withColumn("blocks", F.array(*(("own", "other") if left else ("other", "own")))))
+    kind = rows.schema["rep"].dataType.simpleString()
+    both = sides[0].unionByName(sides[1]).drop("own", "other", "hub", "members", "outside")
+    return both.groupBy("bucket", "blocks").applyInArrow(near, f"a {kind}, b {kind}")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full shingle sets have a Jaccard similarity of at least ``percent``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,9 +196,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 either = np.array([len(x) + len(y) for x, y in zip(a, b, strict=True)]) - common
                 yield rows.rows.select([0, 1]).filter(pa.array(100 * common >= percent * either))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = saved(docs.join(wanted, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
-    for side in ("a", "b"):
+    for side in "ab":
         pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     kind = pairs.schema["a"].dataType.simpleString()
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
@@ -159,29 +220,18 @@ def mark_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         ),
         "distinct-sets",
     )
-    bands = f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, substring(sketch, 1 + {BAND_SIZE} * i, {BAND_SIZE})))"
-    keyed = sets.select("rep", "size", F.explode(F.expr(bands)).alias("bucket"))
+    keyed = sets.select("rep", F.posexplode(_band_keys()).alias("band", "bucket"))
     buckets = keyed.groupBy("bucket").agg(F.min("rep").alias("hub"), F.count("*").alias("members")).where("members > 1")
     members = saved(keyed.join(buckets, "bucket"), "buckets")
-
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        near = _likely(pairs, sets, percent / 100 - ESTIMATE_MARGIN)
-        return saved(_confirmed(saved(near, f"likely-{name}"), docs, percent), f"links-{name}")
-
-    hubs = members.where("rep != hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
-    near_hubs = connected_components(linked(hubs, "hubs"))
-
-    placed = members.where("members > 2").join(near_hubs.withColumnRenamed("node", "rep"), "rep", "left")
-    placed = saved(placed.withColumn("component", F.coalesce("component", "rep")), "placed")
-    counts = placed.groupBy("bucket", "component").count()
-    mixed = counts.groupBy("bucket").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts"))
-    rest = placed.where("rep != hub").join(mixed.where("parts > 1").drop("parts"), "bucket")
-    x, y = rest.where("component != main").alias("x"), rest.alias("y")
-    apart = F.expr("x.component != y.component and (y.component = y.main or x.rep < y.rep)")
-    sizes = F.expr(f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)")
-    pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & apart & sizes)
-    pairs = pairs.select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
-    links = near_hubs.toDF("a", "b").unionByName(linked(pairs, "members"))
+    # Candidates are a steady share of all documents, so their ids are never sent to every executor.
+    wanted = members.select(F.col("rep").alias("doc_id")).distinct()
+    texts = saved(docs.join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
+
+    least = percent / 100
+    hubs = saved(_confirmed(_near_hubs(members, sets, least), texts, percent), "links-hubs")
+    near_hubs = connected_components(hubs)
+    others = saved(_near_others(members, near_hubs, sets, least), "near-others")
+    links = near_hubs.toDF("a", "b").unionByName(_confirmed(others, texts, percent))
 
     components = connected_components(links).toDF("rep", "component")
     owners = sets.select("set_id", "rep").join(components, "rep", "left")
