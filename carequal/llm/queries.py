@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carequal.llm.decontamination import mark_contaminated
 from carequal.llm.exact_duplicates import mark_exact_duplicates, normalised
 from carequal.llm.near_duplicates import mark_near_duplicates
 from carequal.llm.packing import pack_sequences
@@ -30,3 +31,17 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles."""
     return mark_near_duplicates(table(spark, folder, "documents"), percent=85)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and of which items."""
+    marked = mark_contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    items = F.array_sort(F.transform("items", lambda item: item.cast("string")))
+    return marked.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
+        "contaminated",
+    )
