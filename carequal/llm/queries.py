@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequal.llm.decontamination import mark_contaminated
 from carequal.llm.exact_duplicates import mark_exact_duplicates, normalised
+from carequal.llm.language_id import predict_languages, train_language_model
 from carequal.llm.near_duplicates import mark_near_duplicates
 from carequal.llm.packing import pack_sequences
+from carequal.llm.token_counts import count_tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out_part(parts: int, part: int) -> Column:
+    """Whether a document belongs to the part that models don't learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences, with a checksum of its ids."""
     pieces = pack_sequences(table(spark, folder, "documents"))
@@ -45,3 +52,16 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model learned from three quarters of those with a known one."""
+    docs = table(spark, folder, "documents")
+    held_out = held_out_part(4, 2)
+    predicted = predict_languages(docs.select("doc_id", "text"), train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document under the unigram vocabulary."""
+    return count_tokens(table(spark, folder, "documents"))
