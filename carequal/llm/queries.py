@@ -11,6 +11,7 @@ from carequal.llm.language_id import predict_languages, train_language_model
 from carequal.llm.near_duplicates import mark_near_duplicates
 from carequal.llm.packing import pack_sequences
 from carequal.llm.token_counts import count_tokens
+from carequal.llm.toxicity import score_toxicity, train_toxicity_model
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +66,16 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document under the unigram vocabulary."""
     return count_tokens(table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a model learned from two thirds of the labels."""
+    docs, labels, held_out = table(spark, folder, "documents"), table(spark, folder, "labels"), held_out_part(3, 1)
+    scored = score_toxicity(docs.select("doc_id", "text"), train_toxicity_model(docs, labels.where(~held_out)))
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
+        "offending",
+    )
