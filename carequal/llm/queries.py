@@ -10,6 +10,7 @@ from carequal.llm.exact_duplicates import mark_exact_duplicates, normalised
 from carequal.llm.language_id import predict_languages, train_language_model
 from carequal.llm.near_duplicates import mark_near_duplicates
 from carequal.llm.packing import pack_sequences
+from carequal.llm.personal_data import PATTERNS, find_personal_data
 from carequal.llm.token_counts import count_tokens
 from carequal.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -79,3 +80,14 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
         "offending",
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data or words that disclose it."""
+    found = find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    counts = [F.expr(f"size(filter(spans, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    listed = F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    base = F.filter(listed, lambda span: ~span.startswith("term:"))
+    return found.select(
+        "doc_id", *counts, F.sha2(F.concat_ws(",", base), 256).alias("base_sha256"), F.concat_ws(",", listed).alias("spans")
+    )
