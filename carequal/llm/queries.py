@@ -11,6 +11,7 @@ from carequal.llm.language_id import predict_languages, train_language_model
 from carequal.llm.near_duplicates import mark_near_duplicates
 from carequal.llm.packing import pack_sequences
 from carequal.llm.personal_data import PATTERNS, find_personal_data
+from carequal.llm.repeated_passages import remove_repeated_passages
 from carequal.llm.token_counts import count_tokens
 from carequal.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -91,3 +92,15 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(F.concat_ws(",", base), 256).alias("base_sha256"), F.concat_ws(",", listed).alias("spans")
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document recurs elsewhere in strings of 200 bytes, and a digest of the rest."""
+    cleaned = remove_repeated_passages(table(spark, folder, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        F.expr("aggregate(removed, 0L, (n, r) -> n + r.end - r.start)").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
