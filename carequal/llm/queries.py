@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carequal.llm.decontamination import mark_contaminated
 from carequal.llm.exact_duplicates import mark_exact_duplicates, normalised
 from carequal.llm.language_id import predict_languages, train_language_model
+from carequal.llm.licenses import scan_licenses
 from carequal.llm.near_duplicates import mark_near_duplicates
 from carequal.llm.packing import pack_sequences
 from carequal.llm.personal_data import PATTERNS, find_personal_data
@@ -104,3 +105,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in all documents, with their coverage and place."""
+    return scan_licenses(table(spark, folder, "documents"))
