@@ -78,7 +78,7 @@ def multikey_sort(words: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _sorted_blocks(rows: DataFrame) -> DataFrame:
-    """Strings of sorted runs that recur in their block; with ``string``, those to compare across blocks."""
+    """Ranges of strings that recur in their block and, with a ``string`` hash, strings to compare across blocks."""
 
     def block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(parts).combine_chunks()
@@ -95,19 +95,23 @@ def _sorted_blocks(rows: DataFrame) -> DataFrame:
         order, same = multikey_sort(words, token[run])
         repeated = np.zeros(len(run), bool)
         repeated[order] = same | np.append(same[1:], False)
+        begin = np.flatnonzero(repeated & ~np.append(False, repeated[:-1] & (run[1:] == run[:-1])))
+        end = np.flatnonzero(repeated & ~np.append(repeated[1:] & (run[1:] == run[:-1]), False))
         edge = (token == token[0]) | (token == token[-1])
-        keep = np.flatnonzero(repeated | edge[run])
-        string = np.where(edge[run], RangeHash(data)(at, at + LENGTH).view(np.int64), 0)[keep]
-        run, offset = run[keep], offset[keep]
+        open_strings = np.sort(order[~same & edge[run[order]]])  # one of each that another block may have too
+        first, last = np.concatenate([begin, open_strings]), np.concatenate([end, open_strings])
+        start, own = table["first"].to_numpy(), np.arange(len(first)) < len(begin)
+        string = RangeHash(data)(at[first], at[first] + LENGTH).view(np.int64)
         return pa.record_batch(
             [
-                table["doc_id"].combine_chunks().take(pa.array(run)),
-                pa.array(table["first"].to_numpy()[run] + offset),
-                pa.array(repeated[keep]),
-                pa.array(token[run]),
-                pa.array(string, mask=~edge[run]),
+                table["doc_id"].combine_chunks().take(pa.array(run[first])),
+                pa.array(start[run[first]] + offset[first]),
+                pa.array(start[run[last]] + offset[last] + LENGTH),
+                pa.array(repeated[first]),
+                pa.array(token[run[first]]),
+                pa.array(string, mask=own),
             ],
-            names=["doc_id", "start", "repeated", "token", "string"],
+            names=["doc_id", "start", "end", "repeated", "token", "string"],
         )
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +134,7 @@ def _sorted_blocks(rows: DataFrame) -> DataFrame:
     kind = rows.schema["doc_id"].dataType.simpleString()
     ranges = rows.repartitionByRange("token", "run").sortWithinPartitions("token", "run")
     return ranges.select("doc_id", "first", "last", "token", "content").mapInArrow(
-        sort, f"doc_id {kind}, start long, repeated boolean, token long, string long"
+        sort, f"doc_id {kind}, start long, end long, repeated boolean, token long, string long"
     )
 
 
@@ -186,8 +190,10 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     strings = saved(_sorted_blocks(saved(_contents(docs, partly), "run-contents")), "sorted-strings")
     across = strings.where("string is not null")
     common = across.groupBy("token", "string").count().where("count > 1").drop("count")
-    found = strings.where("repeated").unionByName(across.join(common, ["token", "string"], "left_semi").select(strings.columns))
-    return whole.unionByName(found.select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
+    found = across.where("not repeated").join(common, ["token", "string"], "left_semi")
+    for part in (strings.where("repeated"), found):
+        whole = whole.unionByName(part.select("doc_id", "start", "end"))
+    return whole
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
