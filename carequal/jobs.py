@@ -22,6 +22,7 @@ from carequal.operators.followup import followup_band_matches
 from carequal.plans import audits, history, measure, outcomes
 from carequal.plans.models import followup_attendance_model as _attendance_model
 from carequal.plans.models import nonremission_risk_model as _risk_model
+from carequal.plans.periods import followup_envelope
 from carequal.session import fresh_path
 from carequal.sources.ingest import ingest_clinical_tables
 from carequal.sources.tables import clinical_tables
@@ -32,11 +33,20 @@ TREND_FIRST = dt.date(2025, 1, 1)
 TREND_LAST = dt.date(2026, 12, 1)
 
 
-def _source(location: str, table: str) -> tuple[str, str]:
-    """Stream source of one table: the tables folder and the table's file name."""
+def _source(spark: SparkSession, location: str, table: str) -> tuple[str, str]:
+    """Stream source of one table: its folder of part files, or the tables folder and the table's file name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{table}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return str(path), "*.parquet"
     return location.rstrip("/"), f"{table}.parquet"
 
 
+def _lasting_history(spark: SparkSession, months: int) -> str:
+    """The score history that separate monthly runs share: a folder of the warehouse."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/score_history_{months}m"
+
+
 # ---- sources -------------------------------------------------------------------------------
 
 def clinical_tables_ingest(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -222,7 +232,7 @@ def episodes_in_window_12m(spark: SparkSession, location: str, as_of=DEFAULT_AS_
 def followup_band_matches_6m(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every candidate follow-up day of each 6-month episode patient."""
     run = _run(spark, location, 6, as_of)
-    daily = ob.daily_phq_scores(run.tables)
+    daily = ob.daily_phq_scores(run.tables, visit_dates=followup_envelope(run.periods, run.spec))
     return followup_band_matches(measure.episodes_in_window(run), daily, 6)
 
 
@@ -253,7 +263,7 @@ def patient_detail_preview(spark: SparkSession, location: str, as_of=DEFAULT_AS_
 
 def _scorecard(spark, location, months, as_of, history_path, score_order="text"):
     run = _run(spark, location, months, as_of, score_order)
-    path = history_path or fresh_path(spark, f"score-history-{months}m")
+    path = history_path or _lasting_history(spark, months)
     return history.publish_scorecard(run, path, "append")
 
 
@@ -396,8 +406,7 @@ def monthly_measure_run(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
     """Both scorecards for one run date, each appended to its own history."""
     return history.monthly_measure_run(
         clinical_tables(spark, location), as_of,
-        history_6m or fresh_path(spark, "score-history-6m"),
-        history_12m or fresh_path(spark, "score-history-12m"))
+        history_6m or _lasting_history(spark, 6), history_12m or _lasting_history(spark, 12))
 
 
 # ---- audits and dashboards -----------------------------------------------------------------
@@ -428,7 +437,7 @@ def phq_answers_stream_ingest(spark: SparkSession, location: str, output: str |
     """Stream the answers table, keep total-score answers joined to visits, append exactly once."""
     t = clinical_tables(spark, location)
     base = output or fresh_path(spark, "phq-answers-stream")
-    return streams.run_phq_answers_ingest(spark, _source(location, "structhpi"), t.enc, f"{base}/table",
+    return streams.run_phq_answers_ingest(spark, _source(spark, location, "structhpi"), t.enc, f"{base}/table",
                                           f"{base}/checkpoint")
 
 
@@ -436,7 +445,7 @@ def daily_phq_scores_stream(spark: SparkSession, location: str, output: str | No
     """Per-day scores kept current as answers stream in."""
     t = clinical_tables(spark, location)
     base = output or fresh_path(spark, "daily-scores-stream")
-    return streams.run_daily_scores(spark, _source(location, "structhpi"), t.enc, t.users, f"{base}/table",
+    return streams.run_daily_scores(spark, _source(spark, location, "structhpi"), t.enc, t.users, f"{base}/table",
                                     f"{base}/checkpoint")
 
 
@@ -444,21 +453,21 @@ def qualifying_events_stream(spark: SparkSession, location: str, output: str | N
     """Qualifying events maintained as visits stream in."""
     t = clinical_tables(spark, location)
     base = output or fresh_path(spark, "qualifying-events-stream")
-    return streams.run_qualifying_events(spark, _source(location, "enc"), t, f"{base}/table", f"{base}/checkpoint")
+    return streams.run_qualifying_events(spark, _source(spark, location, "enc"), t, f"{base}/table", f"{base}/checkpoint")
 
 
 def episode_starts_stream(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Episode starts kept current as qualifying events stream in."""
     t = clinical_tables(spark, location)
     base = output or fresh_path(spark, "episode-starts-stream")
-    return streams.run_episode_starts(spark, _source(location, "enc"), t, f"{base}/table", f"{base}/checkpoint")
+    return streams.run_episode_starts(spark, _source(spark, location, "enc"), t, f"{base}/table", f"{base}/checkpoint")
 
 
 def clinic_screening_counts_stream(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Running visit and screening counts per clinic and month as visits stream in."""
     t = clinical_tables(spark, location)
     base = output or fresh_path(spark, "screening-counts-stream")
-    return streams.run_clinic_screening_counts(spark, _source(location, "enc"), t, f"{base}/table",
+    return streams.run_clinic_screening_counts(spark, _source(spark, location, "enc"), t, f"{base}/table",
                                                f"{base}/checkpoint")
 
 

@@ -17,6 +17,14 @@ from carequal.functions.expressions import is_blank, norm_key, parse_text_date
 from carequal.operators.observations import code_set_items
 
 
+def _with_visits(problemlist: DataFrame, visits: DataFrame) -> DataFrame:
+    """Problems beside the visit they were added on; those with visit id 0 are never shuffled for the join."""
+    added = problemlist.filter(F.col("encounterId") != 0)
+    linked = added.join(visits, added["encounterId"] == visits["visit_id"], "left")
+    return linked.unionByName(
+        problemlist.filter((F.col("encounterId") == 0) | F.col("encounterId").isNull()), allowMissingColumns=True)
+
+
 def problem_onset_dates(problemlist: DataFrame, enc: DataFrame) -> DataFrame:
     """Onset of each standing problem: the added date, else the visit date, else the log date.
 
@@ -25,9 +33,7 @@ def problem_onset_dates(problemlist: DataFrame, enc: DataFrame) -> DataFrame:
     Unparseable text gives no onset.  Repeated rows are kept.
     """
     visits = enc.select(F.col("encounterID").alias("visit_id"), F.col("date").alias("visit_date"))
-    linked = problemlist.join(
-        visits, (problemlist["encounterId"] == visits["visit_id"]) & (problemlist["encounterId"] != 0), "left",
-    )
+    linked = _with_visits(problemlist, visits)
     missing = is_blank("AddedDate")
     fallback = F.when(F.col("encounterId") != 0, F.col("visit_date")).otherwise(F.col("logdate"))
     return linked.select(
@@ -44,9 +50,7 @@ def problem_visit_link(problemlist: DataFrame, enc: DataFrame) -> DataFrame:
         F.col("encounterID").alias("visit_id"), F.col("date").alias("visit_date"),
         F.col("patientID").alias("visit_patient"),
     )
-    linked = problemlist.join(
-        visits, (problemlist["encounterId"] == visits["visit_id"]) & (problemlist["encounterId"] != 0), "left",
-    )
+    linked = _with_visits(problemlist, visits)
     is_linked = F.col("visit_id").isNotNull()
     return linked.select(
         "patientId", "asmtId", "encounterId",

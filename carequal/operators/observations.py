@@ -176,17 +176,17 @@ def daily_phq_scores(t: ClinicalTables, answers: DataFrame | None = None,
     """Per patient and day: the smallest score prefix (string order) and whether a real answer exists.
 
     All of a patient's visits on a day are pooled.  Only patients with a person
-    record count.  The day key bounds each group, so a patient with many visits
-    still gives at most one row per calendar day.
+    record count.  Days are combined before any join by patient, so a patient
+    with many visits reaches it as at most one row per calendar day.
     """
     answers = answers if answers is not None else phq_score_answers(t, visit_dates=visit_dates)
     people = t.users.select("uid")
     scored = answers.filter(F.col("patient_id").isNotNull() & F.col("visit_date").isNotNull())
-    scored = scored.join(people, scored["patient_id"] == people["uid"], "left_semi")
-    return scored.groupBy("patient_id", "visit_date").agg(
+    daily = scored.groupBy("patient_id", "visit_date").agg(
         F.min("prefix").alias("min_prefix"),
         F.coalesce(F.bool_or(~F.col("is_blank")), F.lit(False)).alias("has_nonblank"),
     )
+    return daily.join(people, daily["patient_id"] == people["uid"], "left_semi")
 
 
 def daily_numeric_scores(t: ClinicalTables, answers: DataFrame | None = None,

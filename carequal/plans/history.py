@@ -2,15 +2,15 @@
 
 The table is partitioned by ``report_start``.  Appending adds a row (no
 duplicate check, so a rerun of a month adds a second row); replacing
-overwrites only the partitions of the periods being written, which makes a
-rerun or a restarted backfill idempotent.
+overwrites only the partitions of the periods being run, which makes a rerun
+or a restarted backfill idempotent.  A period whose cohort is empty gets a row
+with only its ``report_start``, which replaces any older row and is never read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
@@ -55,7 +55,14 @@ def write_scorecards(cards: DataFrame, path: str, mode: str = "append") -> None:
 def read_history(spark: SparkSession, path: str, clinics=SCORECARD_CLINICS) -> DataFrame:
     """The history table with its columns in scorecard order."""
     schema = history_schema(clinics)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).filter("index_start is not null").select(*schema.fieldNames())
+
+
+def replace_periods(run: MeasureRun, cards: DataFrame, path: str) -> None:
+    """Replace the history rows of every period of ``run``, also of those without a scorecard."""
+    starts = run.spark.createDataFrame(
+        [(p.report_start,) for p in run.periods], StructType([StructField("report_start", DateType())])).distinct()
+    write_scorecards(starts.join(cards, "report_start", "left").select(*cards.columns), path, "replace_period")
 
 
 def score_history(spark: SparkSession, path: str, clinics=SCORECARD_CLINICS) -> DataFrame:
@@ -88,22 +95,16 @@ def backfill_history(tables: ClinicalTables, months: int, first_month: dt.date |
     """
     run_dates = month_range(as_date(first_month), as_date(last_month))
     run = multi_month_run(tables, months, run_dates)
-    write_scorecards(scorecard(run), path, "replace_period")
+    replace_periods(run, scorecard(run), path)
     return read_history(tables.spark, path)
 
 
 def replace_period_runs(tables: ClinicalTables, months: int, as_of_dates: list[dt.date], path: str) -> DataFrame:
     """Publish the scorecard of each run date in order, in replace mode, and return the history.
 
-    Distinct run dates are scored once, in one plan; repeats rewrite their period.
+    Repeated run dates are scored once, in one plan with the others.
     """
-    unique = sorted(set(as_of_dates))
-    run = multi_month_run(tables, months, unique)
-    cards = run.scorecards.persist(StorageLevel.MEMORY_AND_DISK)
-    columns = run.scorecard_columns()
-    for d in as_of_dates:
-        write_scorecards(cards.filter(F.col("as_of") == F.lit(d)).select(*columns), path, "replace_period")
-    cards.unpersist()
+    replace_periods(run := multi_month_run(tables, months, sorted(set(as_of_dates))), scorecard(run), path)
     return read_history(tables.spark, path)
 
 

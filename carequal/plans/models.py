@@ -2,7 +2,7 @@
 
 Both train a logistic regression (Spark ML, fitted with distributed
 aggregations) on episodes whose follow-up band closed before the run date,
-and score the current 6-month cohort.  Features describe the patient at the
+and score patients whose band is still open or ahead.  Features describe the patient at the
 episode's index date only, so nothing from after the start leaks in.
 """
 
@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from carequal.functions.expressions import completed_years, is_remission, parse_text_date
 from carequal.operators.episodes import episode_patients, index_episodes
-from carequal.operators.followup import attach_latest_followup
+from carequal.operators.followup import attach_latest_followup, band_end
 from carequal.operators.observations import daily_phq_scores, phq_score_answers, qualifying_phq_events
-from carequal.plans.measure import measure_run
+from carequal.plans.measure import MeasureRun
 from carequal.sources.tables import ClinicalTables
-from carequal.spec import REMISSION_6M, as_date, measure_periods
+from carequal.spec import REMISSION_6M, Period, add_months, as_date
 
 FEATURES = ("index_score", "age_years", "episode_no", "visit_days_prior_year",
             "claim_days_prior_year", "problems_before")
@@ -99,33 +99,38 @@ def positive_probability(model, df: DataFrame, name: str) -> DataFrame:
                                                                           "probability", "prediction")
 
 
-def _window_start(as_of: dt.date) -> dt.date:
-    """Start of the current 6-month index window: training outcomes must be known before it."""
-    return measure_periods(as_of, REMISSION_6M).index_start
+def _open_cohort(t: ClinicalTables, as_of: dt.date) -> DataFrame:
+    """Eligible patients on ``as_of`` whose follow-up band is still open or ahead."""
+    tolerance = REMISSION_6M.followup_tolerance_days
+    first = add_months(as_of - dt.timedelta(days=tolerance), -6) - dt.timedelta(days=3)
+    run = MeasureRun(t, REMISSION_6M, [Period(as_of, 6, first, as_of, first, as_of)])
+    still_open = band_end(F.col("index_date"), 6, tolerance) >= F.lit(as_of)
+    return run.eligibility.filter("in_denominator").filter(still_open).select(
+        "patient_id", "index_date", "clinic", "episode_no")
 
 
-def _current_cohort(t: ClinicalTables, as_of: dt.date) -> DataFrame:
-    run = measure_run(t, 6, as_of)
-    return run.detail.select("patient_id", "index_date", "clinic", "episode_no")
+def _training_set(t: ClinicalTables, as_of: dt.date) -> DataFrame:
+    """Past episodes at the measure's ages with every outcome known by ``as_of``."""
+    return episode_features(t, _history(t, as_of)).filter(F.col("age_years").between(5, 18))
 
 
 def nonremission_risk_model(t: ClinicalTables, as_of: dt.date | str) -> DataFrame:
-    """Probability of not reaching remission for each current 6-month denominator patient."""
+    """Probability of not reaching remission for each eligible patient whose follow-up is still to come."""
     as_of = as_date(as_of)
-    train = episode_features(t, _history(t, _window_start(as_of)))
+    train = _training_set(t, as_of)
     model = fit_logistic(train, "not_remitted")
-    cohort = _current_cohort(t, as_of)
+    cohort = _open_cohort(t, as_of)
     feats = episode_features(t, cohort)
     return positive_probability(model, feats, "nonremission_risk").select(
         "patient_id", "index_date", "clinic", "nonremission_risk")
 
 
 def followup_attendance_model(t: ClinicalTables, as_of: dt.date | str) -> DataFrame:
-    """Probability that each current 6-month denominator patient has a follow-up score in the band."""
+    """Probability that each eligible patient whose follow-up is still to come will have a score in the band."""
     as_of = as_date(as_of)
-    train = episode_features(t, _history(t, _window_start(as_of)))
+    train = _training_set(t, as_of)
     model = fit_logistic(train, "attended")
-    cohort = _current_cohort(t, as_of)
+    cohort = _open_cohort(t, as_of)
     feats = episode_features(t, cohort)
     return positive_probability(model, feats, "attend_probability").select(
         "patient_id", "index_date", "clinic", "attend_probability")

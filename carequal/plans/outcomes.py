@@ -128,9 +128,9 @@ def followup_outreach(t: ClinicalTables, months: int, as_of: dt.date | str, hori
 
     The episodes considered are those whose band (index date + N months, plus or
     minus the tolerance) ends between ``as_of`` and ``as_of + horizon_days``.
-    Their index dates form a short window that is scored like a measure run:
-    the same population rules and exclusions, judged at that window's start
-    and end.  Scores recorded after ``as_of`` are ignored, so a past run date
+    They are scored like a measure run with a window that ends on ``as_of``, so
+    the population rules and exclusions, deaths among them, hold as of that
+    date.  Scores recorded after ``as_of`` are ignored, so a past run date
     gives the list as it stood then.
 
     Columns: provider_id, provider, clinic, patient_id, last_name, first_name,
@@ -145,8 +145,7 @@ def followup_outreach(t: ClinicalTables, months: int, as_of: dt.date | str, hori
     # Month-end clamping moves index date + N months by at most three days.
     slack = dt.timedelta(days=3)
     lo = add_months(as_of - tol, -months) - slack
-    hi = add_months(last_close - tol, -months) + slack
-    run = MeasureRun(t, spec, [Period(as_of, months, lo, hi, lo, hi)])
+    run = MeasureRun(t, spec, [Period(as_of, months, lo, as_of, lo, as_of)])
 
     closing = (
         run.eligibility.filter("in_denominator")

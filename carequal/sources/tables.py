@@ -32,20 +32,26 @@ def check_schema(name: str, df: DataFrame, declared: StructType | None = None) -
 # Formats whose files carry column names, so a declared schema is matched by name.
 SELF_DESCRIBING = ("parquet", "orc")
 
+# Stored tables whose columns were checked, by application and path.
+_checked: set[tuple[str, str]] = set()
+
 
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet",
                verify: bool = False) -> DataFrame:
     """Read ``{location}/{name}.{fmt}`` with its declared schema.
 
-    For Parquet and ORC the declared schema is handed to the reader, so no
-    job is spent inferring it; a stored type that cannot be read as declared
-    fails the scan.  ``verify=True`` (and any other format) infers the stored
-    schema instead and fails early on a missing column or a different type.
+    A missing column or a different type raises ``SchemaMismatch``.  The stored
+    schema of a Parquet or ORC table is looked at once per application, or each
+    time with ``verify=True``; after that the declared schema is handed to the
+    reader, so later reads spend no job on it.
     """
     path = f"{location.rstrip('/')}/{name}.{fmt}"
-    if fmt in SELF_DESCRIBING and not verify:
+    seen = (spark.sparkContext.applicationId, path)
+    if fmt in SELF_DESCRIBING and not verify and seen in _checked:
         return spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
-    return check_schema(name, spark.read.format(fmt).load(path))
+    table = check_schema(name, spark.read.format(fmt).load(path))
+    _checked.add(seen)
+    return table
 
 
 @dataclass(frozen=True)

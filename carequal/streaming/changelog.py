@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 
@@ -26,7 +27,8 @@ class KeyedChangelog:
 
     def current(self, spark: SparkSession, schema) -> DataFrame:
         """Rows of the latest batch per group key, one shuffle by group key."""
-        versions = spark.read.schema(schema.add("_batch", "long")).parquet(self.path)
+        stored = StructType([*schema, StructField("_batch", LongType())])
+        versions = spark.read.schema(stored).parquet(self.path)
         latest = F.max("_batch").over(Window.partitionBy(*self.group_keys))
         return versions.withColumn("_latest", latest).filter(F.col("_batch") == F.col("_latest")).drop(
             "_batch", "_latest")

@@ -19,11 +19,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from carequal.functions.expressions import is_blank, parse_score, score_prefix
-from carequal.operators.observations import account_patients, code_set_items, question_answers
+from carequal.operators.episodes import index_episodes
+from carequal.operators.observations import qualifying_phq_events, question_answers
 from carequal.plans.audits import patient_clinic_keys, screened_visits
 from carequal.sources.schemas import SCHEMAS
 from carequal.sources.tables import ClinicalTables
@@ -31,6 +31,10 @@ from carequal.spec import PHQ_TOTAL
 from carequal.streaming.changelog import KeyedChangelog
 
 
+#: Files read at once: each batch reads the static tables again, so batches are large.
+FILES_PER_BATCH = 1000
+
+
 def _stream(spark: SparkSession, source: tuple[str, str], table: str, files_per_batch: int | None) -> DataFrame:
     """A file stream of ``table`` from ``source`` = (folder, file-name glob), oldest files first."""
     folder, glob = source
@@ -60,25 +64,25 @@ def score_answer_rows(answers: DataFrame, enc: DataFrame) -> DataFrame:
 
 
 def run_phq_answers_ingest(spark: SparkSession, answers_source: tuple[str, str], enc: DataFrame, output: str,
-                           checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+                           checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Stream total-score answers, join them to their visits and append them exactly once."""
     answers = question_answers(_stream(spark, answers_source, "structhpi", files_per_batch), PHQ_TOTAL)
     rows = score_answer_rows(answers, enc)
     _run(rows.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
-    return spark.read.parquet(output)
+    return spark.read.schema(rows.schema).parquet(output)
 
 
 def run_daily_scores(spark: SparkSession, answers_source: tuple[str, str], enc: DataFrame, users: DataFrame, output: str,
-                     checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+                     checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Keep each patient's per-day smallest score prefix and real-answer flag current as answers stream in."""
     answers = question_answers(_stream(spark, answers_source, "structhpi", files_per_batch), PHQ_TOTAL)
     rows = score_answer_rows(answers, enc).filter(F.col("patient_id").isNotNull() & F.col("visit_date").isNotNull())
-    people = users.select("uid")
-    rows = rows.join(people, rows["patient_id"] == people["uid"], "left_semi")
     daily = rows.groupBy("patient_id", "visit_date").agg(
         F.min("prefix").alias("min_prefix"),
         F.max((~F.col("is_blank")).cast("int")).alias("_nonblank"),
     ).select("patient_id", "visit_date", "min_prefix", (F.col("_nonblank") == 1).alias("has_nonblank"))
+    people = users.select("uid")
+    daily = daily.join(people, daily["patient_id"] == people["uid"], "left_semi")
     log = KeyedChangelog(output, ("patient_id", "visit_date"))
     _run(daily.writeStream.outputMode("update").foreachBatch(log.write_batch), checkpoint)
     schema = StructType([StructField("patient_id", LongType()), StructField("visit_date", DateType()),
@@ -86,98 +90,61 @@ def run_daily_scores(spark: SparkSession, answers_source: tuple[str, str], enc:
     return log.current(spark, schema)
 
 
-def _qualifying_event_stream(spark: SparkSession, visits_source: tuple[str, str], t: ClinicalTables,
-                             files_per_batch: int | None, elevated_above: int = 9) -> DataFrame:
-    """(account_no, event_date) of qualifying visits as the visit table streams in."""
-    visits = _stream(spark, visits_source, "enc", files_per_batch).filter(F.col("date").isNotNull())
-    elevated = question_answers(t.structhpi).filter(
-        ~is_blank("value") & (parse_score("value") > elevated_above)).select(
-        F.col("encounterId").alias("elevated_id")).distinct()
-    depression = code_set_items(t.itemdetail, "depression").select("itemID")
-    dx = t.diagnosis.join(depression, t.diagnosis["ItemId"] == depression["itemID"], "left_semi").select(
-        F.col("EncounterId").alias("dx_id")).distinct()
-    accounts = account_patients(t.patients).select("pid", "account_no")
-    return (
-        visits.join(elevated, visits["encounterID"] == elevated["elevated_id"], "inner")
-        .join(dx, visits["encounterID"] == dx["dx_id"], "inner")
-        .join(accounts, visits["patientID"] == accounts["pid"], "inner")
-        .select("account_no", F.col("date").alias("event_date"))
-    )
-
-
-def run_qualifying_events(spark: SparkSession, visits_source: tuple[str, str], t: ClinicalTables, output: str,
-                          checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Emit each qualifying (account, day) once as visits stream in, late-entered visits included."""
-    events = _qualifying_event_stream(spark, visits_source, t, files_per_batch).dropDuplicates(
-        ["account_no", "event_date"])
-    _run(events.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
-    return spark.read.parquet(output)
-
-
+EVENTS_SCHEMA = StructType([StructField("account_no", StringType()), StructField("event_date", DateType())])
 STARTS_SCHEMA = StructType([
     StructField("account_no", StringType()), StructField("episode_no", IntegerType()),
     StructField("index_date", DateType()),
 ])
-_STATE_SCHEMA = "days array<int>"
 
 
-def _update_starts(gap_months: int):
-    """State function for one account: merge new event days, rechain, emit the current starts.
+def _store_events(visits: DataFrame, batch_id: int, t: ClinicalTables, path: str) -> DataFrame:
+    """Store a batch's qualifying (account, day) pairs and return those of all batches so far, with ``_batch``.
 
-    It is self-contained (standard library and pandas only) so executors need
-    nothing installed to run it.  State is the account's sorted distinct days
-    since 1970-01-01, at most one entry per calendar day.
+    A replayed batch overwrites its own folder, so it is stored once.
     """
-    def update(key, batches, state):
-        import calendar
-        import datetime
-        import pandas
-
-        epoch = datetime.date(1970, 1, 1)
-        known = set(state.get[0]) if state.exists else set()
-        for pdf in batches:
-            known.update((d - epoch).days for d in pdf["event_date"])
-        days = sorted(known)
-        state.update((days,))
-
-        def plus_months(d, n):
-            y, m = divmod(d.month - 1 + n, 12)
-            year, month = d.year + y, m + 1
-            return datetime.date(year, month, min(d.day, calendar.monthrange(year, month)[1]))
-
-        starts = []
-        for n in days:
-            d = epoch + datetime.timedelta(days=n)
-            if not starts or d > plus_months(starts[-1], gap_months):
-                starts.append(d)
-        yield pandas.DataFrame({
-            "account_no": [key[0]] * len(starts),
-            "episode_no": list(range(1, len(starts) + 1)),
-            "index_date": starts,
-        })
-    return update
+    qualifying_phq_events(t.replace(enc=visits)).write.mode("overwrite").parquet(f"{path}/_batch={int(batch_id)}")
+    stored = StructType([*EVENTS_SCHEMA, StructField("_batch", LongType())])
+    return visits.sparkSession.read.schema(stored).parquet(path).filter(F.col("_batch") <= batch_id)
 
 
-def run_episode_starts(spark: SparkSession, visits_source: tuple[str, str], t: ClinicalTables, output: str,
-                       checkpoint: str, gap_months: int = 14, files_per_batch: int | None = 1) -> DataFrame:
-    """Keep each account's episode starts current as qualifying events stream in.
+def run_qualifying_events(spark: SparkSession, visits_source: tuple[str, str], t: ClinicalTables, output: str,
+                          checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Emit each qualifying (account, day) once as visits stream in, late-entered visits included."""
+    log = KeyedChangelog(output, ("account_no", "event_date"))
+
+    def update(visits: DataFrame, batch_id: int) -> None:
+        events = _store_events(visits, batch_id, t, f"{output}-seen")
+        earlier = events.filter(F.col("_batch") < batch_id).drop("_batch")
+        new = events.filter(F.col("_batch") == batch_id).drop("_batch")
+        log.write_batch(new.join(earlier, ["account_no", "event_date"], "left_anti"), batch_id)
+
+    _run(_stream(spark, visits_source, "enc", files_per_batch).writeStream.foreachBatch(update), checkpoint)
+    return log.current(spark, EVENTS_SCHEMA)
 
-    State per account is its set of distinct event days (at most one entry per
-    calendar day), so even the busiest account stays small.  A late event
-    earlier than known days can add, move or remove later starts; the
-    account's full set of starts is rewritten whenever it changes.
+
+def run_episode_starts(spark: SparkSession, visits_source: tuple[str, str], t: ClinicalTables, output: str,
+                       checkpoint: str, gap_months: int = 14,
+                       files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Keep each account's episode starts current as visits stream in.
+
+    Each batch adds its distinct qualifying days to a stored table and chains
+    the episodes of the accounts it touched again, over all their days.  A late
+    event earlier than known days can add, move or remove later starts, so an
+    account's full set of starts is rewritten.
     """
-    events = _qualifying_event_stream(spark, visits_source, t, files_per_batch)
-    starts = events.groupBy("account_no").applyInPandasWithState(
-        _update_starts(gap_months), STARTS_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout,
-    )
     log = KeyedChangelog(output, ("account_no",))
-    _run(starts.writeStream.outputMode("update").foreachBatch(log.write_batch), checkpoint)
+
+    def update(visits: DataFrame, batch_id: int) -> None:
+        events = _store_events(visits, batch_id, t, f"{output}-days")
+        touched = events.filter(F.col("_batch") == batch_id).select("account_no").distinct()
+        log.write_batch(index_episodes(events.join(touched, "account_no", "left_semi"), gap_months), batch_id)
+
+    _run(_stream(spark, visits_source, "enc", files_per_batch).writeStream.foreachBatch(update), checkpoint)
     return log.current(spark, STARTS_SCHEMA)
 
 
 def run_clinic_screening_counts(spark: SparkSession, visits_source: tuple[str, str], t: ClinicalTables, output: str,
-                                checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+                                checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Running visit and screening counts per clinic and month; late visits update old months."""
     visits = _stream(spark, visits_source, "enc", files_per_batch).filter(F.col("date").isNotNull())
     clinics = patient_clinic_keys(t)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from carequal import jobs
 from carequal.plans import history, measure
-from carequal.sources.tables import clinical_tables
+from carequal.sources.schemas import SCHEMAS
+from carequal.sources.tables import SchemaMismatch, clinical_tables, read_table
+from carequal.streaming import jobs as streams
 from helpers import as_bag
 
 D = dt.date
@@ -83,3 +85,39 @@ def test_stream_ends_equal_to_batch_and_restart_repeats_nothing(spark, small, st
     assert as_bag(first.select(*cols).collect()) == as_bag(expected.collect())
     again = getattr(jobs, stream)(spark, small, output=out)
     assert as_bag(again.select(*cols).collect()) == as_bag(expected.collect())
+
+
+@pytest.fixture(scope="module")
+def part_files(spark, data_root):
+    """The smallest tables as folders of five part files each."""
+    folder = fresh("parts-")
+    for path in (data_root / "sf0.001").glob("*.parquet"):
+        if path.stem in SCHEMAS:
+            spark.read.parquet(str(path)).repartition(5).write.parquet(f"{folder}/{path.name}")
+    return folder
+
+
+@pytest.mark.parametrize("run,source,tables,batch", [
+    (streams.run_qualifying_events, "enc", lambda t: (t,), "qualifying_phq_events"),
+    (streams.run_episode_starts, "enc", lambda t: (t,), "index_episodes"),
+    (streams.run_daily_scores, "structhpi", lambda t: (t.enc, t.users), "daily_phq_scores"),
+])
+def test_streams_over_many_batches_equal_the_batch_job(spark, part_files, run, source, tables, batch):
+    t, out = clinical_tables(spark, part_files), fresh("stream-")
+    got = run(spark, (f"{part_files}/{source}.parquet", "*.parquet"), *tables(t), f"{out}/t", f"{out}/c", files_per_batch=2)
+    expected = getattr(jobs, batch)(spark, part_files)
+    assert as_bag(got.select(*expected.columns).collect()) == as_bag(expected.collect())
+
+
+def test_rerun_with_an_empty_cohort_removes_the_old_row(spark, small):
+    path, t = fresh("hist-") + "/h", clinical_tables(spark, small)
+    assert history.replace_period_runs(t, 6, [D(2026, 12, 15)], path).count() == 1
+    nobody = t.replace(patients=t.patients.limit(0))
+    assert history.replace_period_runs(nobody, 6, [D(2026, 12, 15)], path).count() == 0
+
+
+def test_missing_column_fails(spark, part_files):
+    folder = fresh("missing-")
+    spark.read.parquet(f"{part_files}/problemlist.parquet").drop("deleteFlag").write.parquet(f"{folder}/problemlist.parquet")
+    with pytest.raises(SchemaMismatch, match="deleteFlag"):
+        read_table(spark, folder, "problemlist")
