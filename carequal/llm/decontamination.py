@@ -30,14 +30,18 @@ def words(text: Column) -> Column:
 
 
 def item_terms(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Each word of each item with its place and how often all documents have it (``occurs``)."""
+    """Each word of each item with its place and how often all documents have it (``occurs``).
+
+    ``item`` is a hash of the item's id and words.
+    """
     texts = items.select("item_id", words(F.col("text")).alias("item_words")).where("size(item_words) > 0").distinct()
+    texts = texts.withColumn("item", F.xxhash64("item_id", "item_words"))
     terms = saved(texts.select("*", F.posexplode("item_words").alias("place", "term")), "item-terms")
     spoken = docs.select(F.explode(words(F.col("text"))).alias("term"))
     counts = spoken.join(terms.select("term").distinct(), "term", "left_semi").groupBy("term").count()
     return saved(
         terms.join(counts, "term", "left").select(
-            "item_id", "item_words", "place", "term", F.coalesce("count", F.lit(0)).alias("occurs")
+            "item", "item_id", "item_words", "place", "term", F.coalesce("count", F.lit(0)).alias("occurs")
         ),
         "item-terms-counted",
     )
@@ -54,9 +58,9 @@ def _anchors(terms: DataFrame, width: int) -> DataFrame:
     last = F.greatest(F.size("item_words") - width, F.lit(0))
     starts = F.sequence(F.greatest(F.col("place") - width + 1, F.lit(0)), F.least(F.col("place"), last))
     ranked = terms.select("*", F.explode(starts).alias("window")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("item_id", "item_words", "window").orderBy("occurs", "place"))
+        "rank", F.row_number().over(Window.partitionBy("item", "window").orderBy("occurs", "place"))
     )
-    return ranked.where(F.col("rank") <= WINDOW_TERMS).drop("rank", "window", "occurs").distinct()
+    return ranked.where(F.col("rank") <= WINDOW_TERMS).select("item", "term", "place").distinct()
 
 
 def phrase_matches(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -69,12 +73,13 @@ def phrase_matches(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS)
     items count once.  Rows that repeat an id are each compared with what any of them may match.
     """
     docs, items = docs.select("doc_id", "text"), items.select("item_id", "text")
-    anchors = saved(_anchors(item_terms(docs, items), width), "anchors")
+    terms = item_terms(docs, items)
+    anchors = saved(_anchors(terms, width), "anchors")
     found = postings(docs, anchors).join(anchors, "term")
-    aligned = found.groupBy("doc_id", "item_id", "item_words", (F.col("position") - F.col("place")).alias("shift"))
-    aligned = aligned.agg(F.countDistinct("place").alias("agree")).where(
-        F.col("agree") >= F.least(F.size("item_words"), F.lit(WINDOW_TERMS))
-    )
+    aligned = found.groupBy("doc_id", "item", (F.col("position") - F.col("place")).alias("shift"))
+    aligned = aligned.agg(F.countDistinct("place").alias("agree"))
+    wanted = terms.where("place = 0").select("item", "item_id", "item_words")
+    aligned = aligned.join(wanted, "item").where(F.col("agree") >= F.least(F.size("item_words"), F.lit(WINDOW_TERMS)))
     by_doc = aligned.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("aligned"))
     by_doc = by_doc.withColumnRenamed("doc_id", "aligned_id")
     read = docs.join(by_doc, docs["doc_id"].eqNullSafe(by_doc["aligned_id"]), "left")
