@@ -112,6 +112,8 @@ def test_outreach_lists_open_bands_closing_within_the_horizon(spark):
             c.visit(pid, day, scores=[score])
     c.patient(11, delflag=1)                                    # inactive record: never listed
     c.visit(11, D(2020, 4, 20), scores=["16"], codes=["F32.1"])
+    c.patient(12, deceased=1, deceased_date="2020-09-01")       # died before the run date: never listed
+    c.visit(12, D(2020, 4, 20), scores=["16"], codes=["F32.1"])
     rows = {r.patient_id: r for r in outcomes.followup_outreach(c.tables(), 6, D(2020, 12, 15)).collect()}
     assert set(rows) == {pid for pid, (_, _, listed) in cases.items() if listed}
     assert (rows[1].band_end, rows[1].days_left) == (D(2020, 12, 19), 4)
