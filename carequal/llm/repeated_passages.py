@@ -1,11 +1,13 @@
 """Removes passages that occur more than once, found by sorting suffixes.
 
-Every string of ``LENGTH`` bytes is led by a token: the least hash among its blocks of ``TOKEN``
-bytes, which depends on its content alone.  Equal strings therefore meet at equal tokens, and only
-strings whose token recurs need sorting.  Consecutive strings with one token form a run; runs that
-recur as a whole are repeated throughout.  The strings of the other runs are partitioned by
-sampled ranges of their token, sorted in each partition by multikey quicksort, and compared with
-their neighbours.  Tokens at the edge of a sorted block are compared across blocks.
+Every string of ``LENGTH`` bytes has an anchor: its block of ``BLOCK_BYTES`` bytes with the least
+hash, which depends on its content alone.  Consecutive strings with one anchor, at most
+``LONGEST_RUN`` of them, form a run, led by a token: the hash of the bytes that they all share.
+Equal strings therefore meet at equal tokens, and only strings whose token recurs need sorting; a
+line shorter than the shared bytes gives no common token, however often it occurs.  Runs that recur
+as a whole are repeated throughout.  The strings of the other runs are partitioned by sampled
+ranges of their token, sorted in each partition by multikey quicksort, and compared with their
+neighbours.  Tokens at the edge of a sorted block are compared across blocks.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ from carequal.llm.tables import saved
 from carequal.llm.textbytes import RangeHash, TextSlice, text_slices
 
 LENGTH = 200
-TOKEN = 24
+BLOCK_BYTES = 24
+#: Strings of a run share at least ``LENGTH - LONGEST_RUN + 1`` bytes.
+LONGEST_RUN = 45
 #: Strings that are sorted at once.
 BLOCK = 100_000
 _POSITION_BITS = np.uint64(34)
@@ -38,23 +42,29 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def token_runs(rows: TextSlice) -> tuple[np.ndarray, ...]:
-    """Runs of consecutive strings with one leading token: token hash, content hash, document, first and last start."""
+    """Runs of consecutive strings with one leading token: token, content hash, document, first and last start."""
     if len(rows.data) < LENGTH:
         none = np.zeros(0, np.int64)
         return none, none, none, none, none
     hashed = RangeHash(rows.data)
-    blocks = hashed.every(TOKEN)
+    blocks = hashed.every(BLOCK_BYTES)
     keys = (blocks >> _POSITION_BITS << _POSITION_BITS) | np.arange(len(blocks), dtype=np.uint64)
-    token = (_sliding_least(keys, LENGTH - TOKEN + 1) & ((np.uint64(1) << _POSITION_BITS) - np.uint64(1))).astype(np.int64)
+    least = _sliding_least(keys, LENGTH - BLOCK_BYTES + 1)
+    anchor = (least & ((np.uint64(1) << _POSITION_BITS) - np.uint64(1))).astype(np.int64)
+    part = (anchor - np.arange(len(anchor))) // LONGEST_RUN
     doc = np.repeat(np.arange(len(rows.bounds) - 1), np.diff(rows.bounds))
-    token[doc[: len(token)] != doc[LENGTH - 1 :]] = -1  # strings don't cross documents
-    first = np.flatnonzero(np.diff(token, prepend=-2))
-    last = np.append(first[1:], len(token)) - 1
-    real = token[first] >= 0
+    anchor[doc[: len(anchor)] != doc[LENGTH - 1 :]] = -1  # strings don't cross documents
+    first = np.flatnonzero((np.diff(anchor, prepend=-2) != 0) | (np.diff(part, prepend=-1) != 0))
+    last = np.append(first[1:], len(anchor)) - 1
+    real = anchor[first] >= 0
     first, last = first[real], last[real]
     begin = rows.bounds[doc[first]]
+    # A run can be cut short by its neighbours, so the shared bytes follow from the anchor alone.
+    nearest = part[first] * LONGEST_RUN
+    farthest = np.minimum(nearest + LONGEST_RUN - 1, LENGTH - BLOCK_BYTES)
+    token = hashed(anchor[first] - nearest, anchor[first] - farthest + LENGTH)
     content = hashed(first, last + LENGTH)
-    return blocks[token[first]].view(np.int64), content.view(np.int64), doc[first], first - begin, last - begin
+    return token.view(np.int64), content.view(np.int64), doc[first], first - begin, last - begin
 
 
 def multikey_sort(words: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
