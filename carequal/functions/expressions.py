@@ -6,6 +6,8 @@ code generation and never call back into Python.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -132,3 +134,17 @@ def completed_years(born: Column | str, on: Column | str) -> Column:
         (F.month(o) == F.month(b)) & (F.dayofmonth(o) < F.dayofmonth(b))
     )
     return (F.year(o) - F.year(b) - F.when(before_birthday, 1).otherwise(0)).cast("int")
+
+
+def age_reached(born: Column | str, on: Column | str) -> Column:
+    """Whole years from ``born`` to ``on``; those born on 29 February turn older on 28 February in common years."""
+    b, o = col(born), col(on)
+    years = F.year(o) - F.year(b)
+    return years - F.when(F.add_months(b, years * 12) > o, 1).otherwise(0)
+
+
+def keyed_code(value: Column | str, secret: str) -> Column:
+    """HMAC-SHA-256 of the value's text under ``secret``, as hex."""
+    key = hashlib.sha256(secret.encode()).digest().ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, col(value).cast("string").cast("binary")), 256))), 256)

@@ -10,6 +10,7 @@ path.  Defaults: run date 2026-12-15, the 6-month measure.
 from __future__ import annotations
 
 import datetime as dt
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from carequal.operators import exclusions as ex
 from carequal.operators import observations as ob
 from carequal.operators import population as pop
 from carequal.operators.followup import followup_band_matches
-from carequal.plans import audits, history, measure, outcomes
+from carequal.plans import audits, history, measure, outcomes, records, severity, staging
 from carequal.plans.models import followup_attendance_model as _attendance_model
 from carequal.plans.models import nonremission_risk_model as _risk_model
 from carequal.plans.periods import followup_envelope
@@ -362,19 +363,50 @@ def provider_panel_followup_gaps(spark: SparkSession, location: str, as_of=DEFAU
 def remission_rate_trend(spark: SparkSession, location: str, first_month=TREND_FIRST,
                          last_month=TREND_LAST) -> DataFrame:
     """Clinic and overall rates for every run month in a range, both measures, long form."""
-    t = clinical_tables(spark, location)
-    runs = month_range(first_month, last_month)
-    out = None
-    for months in (6, 12):
-        run = measure.multi_month_run(t, months, runs)
-        clinics = run.clinic_rates.select(
-            F.col("run_month").alias("as_of_month"), "months", "clinic", "numerator", "denominator", "rate")
-        overall = run.org_rates.select(
-            F.col("run_month").alias("as_of_month"), "months", F.lit("ALL").alias("clinic"),
-            "numerator", "denominator", F.col("org_score").alias("rate"))
-        part = clinics.unionByName(overall)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return measure.remission_rate_trend(clinical_tables(spark, location), month_range(first_month, last_month))
+
+
+def depression_response_rates(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+    """Share of patients whose score at least halved by follow-up, per clinic and overall."""
+    return severity.depression_response_rates(_run(spark, location, months, as_of))
+
+
+def severity_adjusted_clinic_rates(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+                                   months: int = 6) -> DataFrame:
+    """Remissions per clinic against those expected from its patients' starting severity."""
+    return severity.severity_adjusted_clinic_rates(_run(spark, location, months, as_of))
+
+
+def time_to_remission_curve(spark: SparkSession, location: str) -> DataFrame:
+    """How long episodes take to reach remission, by starting severity."""
+    return severity.time_to_remission_curve(clinical_tables(spark, location))
+
+
+# ---- patients' records ---------------------------------------------------------------------
+
+def stage_episodes(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
+    """Find all episodes once and store them for both measures."""
+    return staging.stage_episodes(clinical_tables(spark, location), as_of, output or fresh_path(spark, "episodes"))
+
+
+def diagnosed_patient_monitoring(spark: SparkSession, location: str) -> DataFrame:
+    """Share of patients seen for depression who were scored in the same four months, per clinic."""
+    return records.diagnosed_patient_monitoring(clinical_tables(spark, location))
+
+
+def undiagnosed_elevated_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Visits with an elevated score that the measures miss for want of a listed diagnosis."""
+    return records.undiagnosed_elevated_scores(clinical_tables(spark, location))
+
+
+def patient_event_timeline(spark: SparkSession, location: str) -> DataFrame:
+    """Every patient's dated events in one list."""
+    return records.patient_event_timeline(clinical_tables(spark, location))
+
+
+def deidentified_score_extract(spark: SparkSession, location: str, secret: str | None = None) -> DataFrame:
+    """Scores of every episode without identities; without ``secret``, codes that no later run can repeat."""
+    return records.deidentified_score_extract(clinical_tables(spark, location), secret or token_hex(32))
 
 
 # ---- score history -------------------------------------------------------------------------
@@ -409,6 +441,14 @@ def monthly_measure_run(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
         history_6m or _lasting_history(spark, 6), history_12m or _lasting_history(spark, 12))
 
 
+def lasting_score_history(spark: SparkSession, location: str, run_dates: list[dt.date] | None = None,
+                          target: str | None = None) -> DataFrame:
+    """One lasting history table per measure, added to by a run for each date."""
+    dates = run_dates or [add_months(DEFAULT_AS_OF, -n) for n in (2, 1, 0)]
+    return history.lasting_score_history(clinical_tables(spark, location), dates,
+                                         target or fresh_path(spark, "lasting-history"))
+
+
 # ---- audits and dashboards -----------------------------------------------------------------
 
 def referential_integrity_report(spark: SparkSession, location: str, horizon=dt.date(2026, 12, 31)) -> DataFrame:

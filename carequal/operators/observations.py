@@ -155,6 +155,22 @@ def index_day_scores(t: ClinicalTables, elevated_above: int = 9,
     )
 
 
+def account_day_scores(t: ClinicalTables, visit_dates: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Per account and day, the highest readable score over all its patients and visits.
+
+    ``account_no, visit_date, top_score``.  Unlike ``index_day_scores``, the
+    score needs no diagnosis beside it.  Both groupings combine map-side.
+    """
+    answers = phq_score_answers(t, visit_dates=visit_dates).filter(
+        F.col("visit_date").isNotNull() & F.col("parsed_score").isNotNull())
+    per_patient = answers.groupBy("patient_id", "visit_date").agg(F.max("parsed_score").alias("score"))
+    accounts = account_patients(t.patients).select("pid", "account_no")
+    return (
+        per_patient.join(accounts, per_patient["patient_id"] == accounts["pid"], "inner")
+        .groupBy("account_no", "visit_date").agg(F.max("score").alias("top_score"))
+    )
+
+
 def qualifying_phq_events(t: ClinicalTables, elevated_above: int = 9) -> DataFrame:
     """Distinct (account_no, event_date) pairs of qualifying visits.
 

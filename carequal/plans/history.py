@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
 from carequal.plans.measure import MeasureRun, multi_month_run, scorecard
-from carequal.session import work_dir
+from carequal.plans.staging import stage_episodes
+from carequal.session import fresh_path, work_dir
 from carequal.sources.tables import ClinicalTables
 from carequal.spec import SCORECARD_CLINICS, as_date, month_range
 
@@ -117,10 +118,46 @@ def append_runs(tables: ClinicalTables, months: int, as_of_dates: list[dt.date],
 
 def monthly_measure_run(tables: ClinicalTables, as_of: dt.date | str, history_6m: str,
                         history_12m: str) -> DataFrame:
-    """Both scorecards for one run date, each appended to its own history; one row per non-empty measure."""
+    """Both scorecards for one run date, each appended to its own history; one row per non-empty measure.
+
+    Episodes are found once and stored in the shared work folder, from which
+    both measures read them.  A history table that does not exist is created.
+    """
+    staged = stage_episodes(tables, as_of, fresh_path(tables.spark, "episodes"))
     out = None
     for months, path in ((6, history_6m), (12, history_12m)):
-        run = multi_month_run(tables, months, [as_date(as_of)])
+        create_history(tables.spark, path)
+        run = multi_month_run(tables, months, [as_date(as_of)], staged=staged)
         cards = publish_scorecard(run, path, "append").select(F.lit(months).alias("months"), "*")
         out = cards if out is None else out.unionByName(cards)
     return out
+
+
+def lasting_score_history(tables: ClinicalTables, run_dates: list[dt.date], target: str) -> DataFrame:
+    """Run both measures for each date in turn into the two history tables under ``target``; return all their rows.
+
+    The runs share nothing but the tables, as runs started months apart do.
+    """
+    paths = {months: f"{target.rstrip('/')}/{months}m" for months in (6, 12)}
+    for as_of in run_dates:
+        monthly_measure_run(tables, as_of, paths[6], paths[12])
+    rows = [read_history(tables.spark, path).select(F.lit(months).alias("months"), "*") for months, path in paths.items()]
+    return rows[0].unionByName(rows[1])
+
+
+def publish_rates(rates: DataFrame, path: str) -> DataFrame:
+    """Store the rates of a trend as published at ``path``, which must be new, and return them as stored."""
+    rates.write.parquet(path)
+    return rates.sparkSession.read.schema(rates.schema).parquet(path)
+
+
+def restated_rates(published: DataFrame, current: DataFrame) -> DataFrame:
+    """Published rates whose counts differ from the current ones, or that only one side has.
+
+    Both sides are rates by ``as_of_month``, ``months`` and ``clinic`` (see ``remission_rate_trend``).
+    """
+    keys, values = ["as_of_month", "months", "clinic"], ["numerator", "denominator", "rate"]
+    old, new = (side.select(*keys, *[F.col(v).alias(f"{name}_{v}") for v in values])
+                for name, side in (("published", published), ("current", current)))
+    same = [F.col(f"published_{v}").eqNullSafe(F.col(f"current_{v}")) for v in values[:2]]
+    return old.join(new, keys, "full").filter(~(same[0] & same[1]))

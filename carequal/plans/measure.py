@@ -78,7 +78,9 @@ class MeasureRun:
 
     ``score_order`` is ``"text"`` (the day's smallest score text, as the
     measure has always read it) or ``"numeric"`` (the day's smallest parseable
-    score, ignoring answers that do not parse).
+    score, ignoring answers that do not parse).  ``staged`` optionally holds
+    episodes stored by an earlier step (see ``plans.staging``), which are then
+    read instead of being found again.
     """
 
     tables: ClinicalTables
@@ -86,6 +88,7 @@ class MeasureRun:
     periods: list[Period]
     score_order: str = "text"
     clinics: tuple[tuple[str, str], ...] = SCORECARD_CLINICS
+    staged: DataFrame | None = None
 
     @property
     def spark(self):
@@ -101,6 +104,8 @@ class MeasureRun:
 
     @cached_property
     def episodes(self) -> DataFrame:
+        if self.staged is not None:
+            return self.staged.select("account_no", "episode_no", "index_date").distinct()
         return index_episodes(self.events, self.spec.episode_gap_months)
 
     @cached_property
@@ -266,10 +271,10 @@ def measure_run(tables: ClinicalTables, months: int = 6, as_of: dt.date | str =
 
 
 def multi_month_run(tables: ClinicalTables, months: int, as_of_dates: list[dt.date],
-                    score_order: str = "text") -> MeasureRun:
+                    score_order: str = "text", staged: DataFrame | None = None) -> MeasureRun:
     """The measure scored for many run dates in one plan."""
     spec = spec_for(months)
-    return MeasureRun(tables, spec, periods_for(as_of_dates, spec), score_order)
+    return MeasureRun(tables, spec, periods_for(as_of_dates, spec), score_order, staged=staged)
 
 
 def patient_detail(run: MeasureRun) -> DataFrame:
@@ -287,6 +292,18 @@ def clinic_remission_rates(run: MeasureRun) -> DataFrame:
     )
 
 
+def remission_rate_trend(t: ClinicalTables, as_of_dates: list[dt.date]) -> DataFrame:
+    """Clinic and overall (``ALL``) counts and rates of both measures for every run date, long form."""
+    columns = (F.col("run_month").alias("as_of_month"), "months", "clinic", "numerator", "denominator", "rate")
+    out = None
+    for months in (6, 12):
+        run = multi_month_run(t, months, as_of_dates)
+        overall = run.org_rates.withColumn("clinic", F.lit("ALL")).withColumnRenamed("org_score", "rate")
+        part = run.clinic_rates.select(*columns).unionByName(overall.select(*columns))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def org_remission_rate(run: MeasureRun) -> DataFrame:
     return run.org_rates.select("numerator", "denominator", "org_score", "report_start", "report_end")
 

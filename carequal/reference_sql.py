@@ -464,11 +464,155 @@ FROM pop LEFT JOIN starts st ON st.pid = pop.pid AND st.month = pop.month
 GROUP BY pop.clinic, pop.month
 """
 
+ACCOUNT_DAY_SCORES = f"""
+SELECT upper(rtrim(p.ControlNo)) AS account_no, a.visit_date, max(a.parsed_score) AS baseline
+FROM ({PHQ_SCORE_ANSWERS}) a JOIN patients p ON p.pid = a.patient_id WHERE NOT a.is_blank GROUP BY 1, 2
+"""
+
+_BASELINE_BAND = "CASE WHEN s.baseline >= 20 THEN '20+' WHEN s.baseline >= 15 THEN '15-19' ELSE '10-14' END"
+
+_DETAIL_WITH_BASELINE = f"""
+WITH det AS (@DETAIL@), s AS ({ACCOUNT_DAY_SCORES}),
+r AS (SELECT upper(rtrim(det.clinic)) AS clinic, CAST(det.remission AS INTEGER) AS remitted, {_BASELINE_BAND} AS band,
+             coalesce(2 * {score_of('det.latest_phq_score')} <= s.baseline, false) AS responded
+      FROM det LEFT JOIN s ON s.account_no = upper(rtrim(det.account_no))
+       AND s.visit_date = CAST(strptime(det.initial_phq, '%m/%d/%Y') AS DATE))
+"""
+
+DEPRESSION_RESPONSE_RATES = f"""
+{_DETAIL_WITH_BASELINE},
+c AS (SELECT coalesce(clinic, 'ALL') AS clinic, count(*) AS denominator,
+             count(*) FILTER (WHERE responded) AS responders, sum(remitted) AS remitters
+      FROM r GROUP BY GROUPING SETS ((clinic), ()) HAVING count(*) > 0)
+SELECT *, {rate_of('responders', 'denominator')} AS response_rate FROM c
+"""
+
+SEVERITY_ADJUSTED_CLINIC_RATES = f"""
+{_DETAIL_WITH_BASELINE},
+e AS (SELECT *, avg(remitted) OVER (PARTITION BY band) AS share, avg(remitted) OVER () AS overall FROM r),
+c AS (SELECT clinic, count(*) AS patients, sum(remitted) AS observed, sum(share) AS expected, max(overall) AS overall
+      FROM e GROUP BY clinic)
+SELECT clinic, patients, observed, expected, observed / nullif(expected, 0) AS ratio,
+       observed / nullif(expected, 0) * overall AS adjusted_rate
+FROM c
+"""
+
+TIME_TO_REMISSION_CURVE = f"""
+WITH s AS ({ACCOUNT_DAY_SCORES}), daily AS ({DAILY_PHQ_SCORES}),
+pairs AS (SELECT DISTINCT p.pid, x.account_no, x.index_date
+          FROM ({INDEX_EPISODES}) x JOIN patients p ON upper(rtrim(p.ControlNo)) = x.account_no),
+times AS (SELECT q.pid, q.account_no, q.index_date, max(d.visit_date - q.index_date) AS last,
+                 min(d.visit_date - q.index_date) FILTER (WHERE {score_of('d.min_prefix')} < 5) AS hit
+          FROM pairs q JOIN daily d ON d.patient_id = q.pid AND d.has_nonblank AND d.visit_date > q.index_date
+           AND d.visit_date <= CAST(q.index_date + INTERVAL 14 MONTH AS DATE)
+          GROUP BY ALL),
+b AS (SELECT {_BASELINE_BAND} AS severity, coalesce(hit, last) AS day, hit IS NOT NULL AS remitted
+      FROM times JOIN s ON s.account_no = times.account_no AND s.visit_date = times.index_date),
+g AS (SELECT * FROM b UNION ALL SELECT 'ALL', day, remitted FROM b),
+c AS (SELECT k.severity, k.day, count(*) AS at_risk, count(*) FILTER (WHERE g.remitted AND g.day = k.day) AS remissions
+      FROM (SELECT DISTINCT severity, day FROM g WHERE remitted) k
+      JOIN g ON g.severity = k.severity AND g.day >= k.day GROUP BY 1, 2)
+SELECT c.severity, c.day, c.at_risk, c.remissions, product(1 - o.remissions / o.at_risk) AS not_remitted
+FROM c JOIN c o ON o.severity = c.severity AND o.day <= c.day GROUP BY ALL
+"""
+
+STAGED_EPISODES = f"""
+SELECT DISTINCT p.pid AS patient_id, x.account_no, x.episode_no, x.index_date,
+       x.index_date BETWEEN DATE '@START_6M@' AND DATE '@END_6M@' AS in_window_6m,
+       x.index_date BETWEEN DATE '@START_12M@' AND DATE '@END_12M@' AS in_window_12m
+FROM ({INDEX_EPISODES}) x JOIN patients p ON upper(rtrim(p.ControlNo)) = x.account_no
+"""
+
+_DEPRESSION_VISITS = f"""
+SELECT d.EncounterId FROM diagnosis d JOIN ({DIAGNOSIS_CODE_LOOKUP}) l ON l.itemID = d.ItemId
+WHERE l.code_set = 'depression' AND d.EncounterId IS NOT NULL
+"""
+
+DIAGNOSED_PATIENT_MONITORING = f"""
+WITH pa AS (SELECT DISTINCT pid, upper(rtrim(clinic)) AS clinic FROM ({PROVIDER_CLINIC_ATTRIBUTION}) x),
+v AS (SELECT encounterID, patientID, make_date(year(date), (month(date) - 1) // 4 * 4 + 1, 1) AS period_start
+      FROM enc WHERE date IS NOT NULL),
+seen AS (SELECT DISTINCT patientID, period_start FROM v WHERE encounterID IN ({_DEPRESSION_VISITS})),
+scored AS (SELECT DISTINCT patientID, period_start FROM v
+           WHERE encounterID IN (SELECT encounter_id FROM ({PHQ_SCORE_ANSWERS}) a WHERE NOT is_blank))
+SELECT pa.clinic, seen.period_start, count(*) AS patients, count(scored.patientID) AS monitored,
+       count(scored.patientID) / count(*) AS monitoring_rate
+FROM seen JOIN pa ON pa.pid = seen.patientID
+LEFT JOIN scored ON scored.patientID = seen.patientID AND scored.period_start = seen.period_start
+GROUP BY 1, 2
+"""
+
+UNDIAGNOSED_ELEVATED_SCORES = f"""
+WITH dx AS ({_DEPRESSION_VISITS}),
+v AS (SELECT DISTINCT * FROM enc WHERE date IS NOT NULL AND patientID IN (SELECT pid FROM patients)),
+top AS (SELECT encounter_id, max(parsed_score) AS top_score FROM ({PHQ_SCORE_ANSWERS}) a
+        GROUP BY 1 HAVING max(parsed_score) > 9),
+days AS (SELECT DISTINCT patientID, date FROM v WHERE encounterID IN (SELECT * FROM dx)),
+codes AS (SELECT d.EncounterId, list_sort(list(DISTINCT l.code)) AS codes
+          FROM diagnosis d JOIN ({DIAGNOSIS_CODE_LOOKUP}) l ON l.itemID = d.ItemId
+          WHERE l.code LIKE 'F32%' OR l.code LIKE 'F33%' GROUP BY 1)
+SELECT v.encounterID AS encounter_id, v.patientID AS patient_id, v.date AS visit_date, top.top_score,
+       coalesce(max(days.date) = v.date, false) AS same_day_diagnosis, max(days.date) AS last_diagnosis_date,
+       coalesce(any_value(codes.codes), []) AS unlisted_codes
+FROM v JOIN top ON top.encounter_id = v.encounterID
+LEFT JOIN days ON days.patientID = v.patientID AND days.date <= v.date
+LEFT JOIN codes ON codes.EncounterId = v.encounterID
+WHERE v.encounterID NOT IN (SELECT * FROM dx)
+GROUP BY v.encounterID, v.patientID, v.date, top.top_score
+"""
+
+PATIENT_EVENT_TIMELINE = f"""
+WITH l AS ({DIAGNOSIS_CODE_LOOKUP}),
+ev AS (
+  SELECT patientID AS patient_id, date AS event_date, 'visit' AS event_type, encounterID AS source_id, NULL AS detail
+  FROM enc
+  UNION SELECT patient_id, visit_date, 'score', encounter_id, value FROM ({PHQ_SCORE_ANSWERS}) a WHERE NOT is_blank
+  UNION SELECT e.patientID, e.date, 'diagnosis', e.encounterID, l.code
+  FROM diagnosis d JOIN enc e ON e.encounterID = d.EncounterId LEFT JOIN l ON l.itemID = d.ItemId
+  UNION SELECT o.patientId, o.onset_date, 'problem', o.asmtId, l.code
+  FROM ({PROBLEM_ONSET_DATES}) o LEFT JOIN l ON l.itemID = o.asmtId WHERE o.deleteFlag = 0
+  UNION SELECT ptid, MDate, 'directive', NULL, CODE FROM pt_adv_directives WHERE delflag = 0
+  UNION SELECT PatientId, ServiceDt, 'claim', Id, NULL FROM edi_invoice
+  UNION SELECT v.PatientId, v.ServiceDt, 'claim_diagnosis', v.Id, l.code
+  FROM edi_inv_diagnosis c JOIN edi_invoice v ON v.Id = c.InvoiceId LEFT JOIN l ON l.itemID = c.itemID)
+SELECT patient_id, event_date,
+       CAST(dense_rank() OVER (PARTITION BY patient_id ORDER BY event_date) AS INTEGER) AS day_no,
+       event_type, source_id, detail
+FROM ev WHERE event_date IS NOT NULL AND patient_id IN (SELECT pid FROM patients)
+"""
+
+AGE_AT_INDEX_BREAKDOWN = f"""
+SELECT CAST(datesub('year', u.ptDob, DATE '@INDEX_START@') AS INTEGER) AS age_years, count(*) AS denominator,
+       count(*) FILTER (WHERE det.remission) AS numerator,
+       {rate_of('count(*) FILTER (WHERE det.remission)', 'count(*)')} AS rate
+FROM (@DETAIL@) det JOIN users u ON u.uid = det.patient_id GROUP BY 1
+"""
+
+PROVIDER_REMISSION_RATES = f"""
+SELECT p.doctorId AS provider_id, max(det.provider) AS provider, max(det.clinic) AS clinic,
+       count(*) FILTER (WHERE det.remission) AS numerator, count(*) AS denominator,
+       {rate_of('count(*) FILTER (WHERE det.remission)', 'count(*)')} AS rate
+FROM (@DETAIL@) det JOIN patients p ON p.pid = det.patient_id GROUP BY 1
+"""
+
+EPISODE_OUTCOMES_ALL_HISTORY = """
+SELECT a.patient_id, a.account_no, a.index_date, a.follow_up_date AS fu6_date, a.latest_score AS fu6_score,
+       a.remission AS rem6, b.follow_up_date AS fu12_date, b.latest_score AS fu12_score, b.remission AS rem12
+FROM (@OUTCOMES_6M@) a JOIN (@OUTCOMES_12M@) b ON b.patient_id = a.patient_id AND b.index_date = a.index_date
+"""
+
+PATIENT_DEMOGRAPHICS = f"""
+SELECT x.account_no, p.pid, p.ControlNo AS control_no, u.ulname AS last_name, u.ufname AS first_name,
+       u.ptDob AS dob, u.UserType AS user_type, x.episodes
+FROM (SELECT account_no, count(*) AS episodes FROM ({INDEX_EPISODES}) e GROUP BY 1) x
+JOIN patients p ON upper(rtrim(p.ControlNo)) = x.account_no JOIN users u ON u.uid = p.pid
+"""
+
 
 def render(sql: str, **params) -> str:
     for key, value in params.items():
         sql = sql.replace(f"@{key.upper()}@", str(value))
-    missing = sorted(set(re.findall(r"@[A-Z_]+@", sql)))
+    missing = sorted(set(re.findall(r"@[A-Z0-9_]+@", sql)))
     if missing:
         raise ValueError(f"unfilled parameters: {missing}")
     return sql
@@ -532,6 +676,24 @@ def reference_queries(as_of: dt.date = DEFAULT_AS_OF) -> dict[str, str]:
         out[f"org_remission_rate_{months}m"] = render(ORG_REMISSION_RATE.replace("@DETAIL@", detail), **params)
     out["remission_by_initial_severity"] = render(
         REMISSION_BY_INITIAL_SEVERITY.replace("@DETAIL@", patient_detail_sql(6, as_of)), **p6)
+    detail = patient_detail_sql(6, as_of)
+    out["patient_detail_preview"] = f"SELECT * FROM ({detail}) det ORDER BY patient_id LIMIT 1000"
+    out["age_at_index_breakdown"] = render(AGE_AT_INDEX_BREAKDOWN.replace("@DETAIL@", detail), **p6)
+    out["provider_remission_rates"] = PROVIDER_REMISSION_RATES.replace("@DETAIL@", detail)
+    out["patient_demographics"] = PATIENT_DEMOGRAPHICS
+    always = dict(index_start=dt.date(1900, 1, 1), index_end=dt.date(2200, 1, 1))
+    out["episode_outcomes_all_history"] = render(
+        EPISODE_OUTCOMES_ALL_HISTORY, outcomes_6m=render(LATEST_FOLLOWUP, months=6, **always),
+        outcomes_12m=render(LATEST_FOLLOWUP, months=12, **always))
+    for name, sql in (("depression_response_rates", DEPRESSION_RESPONSE_RATES),
+                      ("severity_adjusted_clinic_rates", SEVERITY_ADJUSTED_CLINIC_RATES)):
+        out[name] = sql.replace("@DETAIL@", patient_detail_sql(6, as_of))
+    out["time_to_remission_curve"] = TIME_TO_REMISSION_CURVE
+    out["stage_episodes"] = render(STAGED_EPISODES, start_6m=p6["index_start"], end_6m=p6["index_end"],
+                                   start_12m=p12["index_start"], end_12m=p12["index_end"])
+    out["diagnosed_patient_monitoring"] = DIAGNOSED_PATIENT_MONITORING
+    out["undiagnosed_elevated_scores"] = UNDIAGNOSED_ELEVATED_SCORES
+    out["patient_event_timeline"] = PATIENT_EVENT_TIMELINE
     out["clinic_episode_incidence"] = CLINIC_EPISODE_INCIDENCE
     out["followup_completion_rates"] = FOLLOWUP_COMPLETION_RATES.replace("@DETAIL@", patient_detail_sql(6, as_of))
     return out
