@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -143,8 +145,12 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
                     if matched >= least_coverage * len(texts[t]):
                         found.append((doc, -matched, a + low_end + first, a + low_end + last, t))
                 best: list[tuple] = []
+                taken = defaultdict(list)  # places of each document's chosen finds, in order
                 for item in sorted(found):
-                    if all(item[0] != o[0] or item[3] < o[2] or item[2] > o[3] for o in best[-50:]):
+                    doc, _, first, last, _ = item
+                    k = bisect(taken[doc], (first,))
+                    if (k == 0 or taken[doc][k - 1][1] < first) and (k == len(taken[doc]) or taken[doc][k][0] > last):
+                        taken[doc].insert(k, (first, last))
                         best.append(item)
                 begins = np.concatenate([[0], np.cumsum((rows.data & 0xC0) != 0x80)])
                 out = [
