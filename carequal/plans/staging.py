@@ -1,9 +1,4 @@
-"""All episodes with their patients, found once and stored for every measure to read.
-
-Each run writes a folder of its own under the stored table's path; readers
-take the newest complete one.  A rerun so replaces what readers see, a run
-that stops halfway changes nothing, and no earlier file is removed.
-"""
+"""All episodes with their patients, found once and stored for every measure to read."""
 
 from __future__ import annotations
 
@@ -14,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carequal.operators.episodes import episode_patients, index_episodes
 from carequal.operators.observations import qualifying_phq_events
+from carequal.sources.runs import new_run, newest_run
 from carequal.sources.tables import ClinicalTables
 from carequal.spec import measure_periods, spec_for
 
@@ -34,15 +30,10 @@ def stage_episodes(t: ClinicalTables, as_of: dt.date | str, path: str) -> DataFr
     episodes = episode_patients(index_episodes(qualifying_phq_events(t)), t.patients)
     rows = episodes.select("patient_id", "account_no", "episode_no", "index_date",
                            in_window(6).alias("in_window_6m"), in_window(12).alias("in_window_12m")).distinct()
-    started = dt.datetime.now(dt.timezone.utc)
-    rows.write.parquet(f"{path.rstrip('/')}/run={started:%Y%m%dT%H%M%S%f}")
+    rows.write.parquet(new_run(path))
     return staged_episodes(t.spark, path)
 
 
 def staged_episodes(spark: SparkSession, path: str) -> DataFrame:
     """The episodes stored under ``path`` by the newest run that finished."""
-    finished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/run=*/_SUCCESS")
-    found = finished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(finished)
-    if not found:
-        raise FileNotFoundError(f"no finished run of episodes under {path}")
-    return spark.read.schema(STAGED_SCHEMA).parquet(max(str(file.getPath().getParent()) for file in found))
+    return spark.read.schema(STAGED_SCHEMA).parquet(newest_run(spark, path))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequal.sources.schemas import KEYS, SCHEMAS, TABLE_NAMES
+from carequal.sources.runs import new_run
 from carequal.sources.tables import check_schema
 
 
@@ -37,23 +38,29 @@ def split_on_key(df: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, DataF
 
 
 def ingest_clinical_tables(spark: SparkSession, location: str, output: str, fmt: str = "parquet") -> DataFrame:
-    """Load, validate and write the eleven tables; return per-table read, written and quarantined counts."""
-    base = output.rstrip("/")
+    """Load, validate and write the eleven tables; return per-table read, written and quarantined counts.
+
+    Tables go to ``tables`` and quarantined rows, whole as JSON, to
+    ``quarantine`` in a new run's folder under ``output`` (see
+    ``sources.runs``), where ``newest_run(spark, output, "quarantine")`` finds them.
+    """
+    base = new_run(output)
     quarantined = []
+    every_field = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     for name in TABLE_NAMES:
         raw = spark.read.format(fmt).load(f"{location.rstrip('/')}/{name}.{fmt}")
         typed = check_schema(name, raw)
         keys = KEYS.get(name)
         if keys:
             good, bad = split_on_key(typed, keys)
-            quarantined.append(bad.select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("row")))
+            quarantined.append(bad.select(F.lit(name).alias("table_name"), every_field.alias("row")))
         else:
             good = typed
-        good.write.mode("overwrite").parquet(f"{base}/tables/{name}")
-    reduce(DataFrame.unionByName, quarantined).write.mode("overwrite").partitionBy("table_name").parquet(
-        f"{base}/quarantine")
+        good.write.parquet(f"{base}/tables/{name}")
+    reduce(DataFrame.unionByName, quarantined).write.partitionBy("table_name").parquet(f"{base}/quarantine")
 
-    q = spark.read.schema("row string, table_name string").parquet(f"{base}/quarantine").groupBy("table_name").agg(F.count("*").alias("rows_quarantined"))
+    q = spark.read.schema("row string, table_name string").parquet(
+        f"{base}/quarantine").groupBy("table_name").agg(F.count("*").alias("rows_quarantined"))
     counts = None
     for name in TABLE_NAMES:
         read = spark.read.format(fmt).load(f"{location.rstrip('/')}/{name}.{fmt}").agg(F.count("*").alias("rows_read"))
