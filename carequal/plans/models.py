@@ -99,7 +99,7 @@ def positive_probability(model, df: DataFrame, name: str) -> DataFrame:
                                                                           "probability", "prediction")
 
 
-def _open_cohort(t: ClinicalTables, as_of: dt.date) -> DataFrame:
+def open_cohort(t: ClinicalTables, as_of: dt.date) -> DataFrame:
     """Eligible patients on ``as_of`` whose follow-up band is still open or ahead."""
     tolerance = REMISSION_6M.followup_tolerance_days
     first = add_months(as_of - dt.timedelta(days=tolerance), -6) - dt.timedelta(days=3)
@@ -109,7 +109,7 @@ def _open_cohort(t: ClinicalTables, as_of: dt.date) -> DataFrame:
         "patient_id", "index_date", "clinic", "episode_no")
 
 
-def _training_set(t: ClinicalTables, as_of: dt.date) -> DataFrame:
+def training_set(t: ClinicalTables, as_of: dt.date) -> DataFrame:
     """Past episodes at the measure's ages with every outcome known by ``as_of``."""
     return episode_features(t, _history(t, as_of)).filter(F.col("age_years").between(5, 18))
 
@@ -117,9 +117,9 @@ def _training_set(t: ClinicalTables, as_of: dt.date) -> DataFrame:
 def nonremission_risk_model(t: ClinicalTables, as_of: dt.date | str) -> DataFrame:
     """Probability of not reaching remission for each eligible patient whose follow-up is still to come."""
     as_of = as_date(as_of)
-    train = _training_set(t, as_of)
+    train = training_set(t, as_of)
     model = fit_logistic(train, "not_remitted")
-    cohort = _open_cohort(t, as_of)
+    cohort = open_cohort(t, as_of)
     feats = episode_features(t, cohort)
     return positive_probability(model, feats, "nonremission_risk").select(
         "patient_id", "index_date", "clinic", "nonremission_risk")
@@ -128,9 +128,9 @@ def nonremission_risk_model(t: ClinicalTables, as_of: dt.date | str) -> DataFram
 def followup_attendance_model(t: ClinicalTables, as_of: dt.date | str) -> DataFrame:
     """Probability that each eligible patient whose follow-up is still to come will have a score in the band."""
     as_of = as_date(as_of)
-    train = _training_set(t, as_of)
+    train = training_set(t, as_of)
     model = fit_logistic(train, "attended")
-    cohort = _open_cohort(t, as_of)
+    cohort = open_cohort(t, as_of)
     feats = episode_features(t, cohort)
     return positive_probability(model, feats, "attend_probability").select(
         "patient_id", "index_date", "clinic", "attend_probability")

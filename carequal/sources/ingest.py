@@ -1,12 +1,13 @@
 """Ingest: read the raw source tables, validate keys, quarantine bad rows, write typed tables.
 
-Layout under ``output``::
+Layout of a run's folder under ``output``::
 
     tables/<name>/     one typed Parquet table per source, values never altered
     quarantine/        rows of keyed tables with a NULL or repeated key, as
                        (table_name, row JSON), partitioned by table_name
 
-A rerun overwrites both, so it replaces earlier output instead of adding to it.
+A rerun writes a new folder, which readers take instead of earlier ones (see
+``sources.runs``).
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carequal.sources.schemas import KEYS, SCHEMAS, TABLE_NAMES
 from carequal.sources.runs import new_run
+from carequal.sources.schemas import KEYS, SCHEMAS, TABLE_NAMES
 from carequal.sources.tables import check_schema
 
 
@@ -40,9 +41,7 @@ def split_on_key(df: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, DataF
 def ingest_clinical_tables(spark: SparkSession, location: str, output: str, fmt: str = "parquet") -> DataFrame:
     """Load, validate and write the eleven tables; return per-table read, written and quarantined counts.
 
-    Tables go to ``tables`` and quarantined rows, whole as JSON, to
-    ``quarantine`` in a new run's folder under ``output`` (see
-    ``sources.runs``), where ``newest_run(spark, output, "quarantine")`` finds them.
+    ``newest_run(spark, output, "quarantine")`` gives the folder of the tables written last.
     """
     base = new_run(output)
     quarantined = []

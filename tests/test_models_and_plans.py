@@ -7,9 +7,16 @@ import io
 import random
 
 from carequal.plans import measure
-from carequal.plans.models import FEATURES, fit_logistic, positive_probability
+from carequal.plans.models import (
+    FEATURES,
+    episode_features,
+    fit_logistic,
+    open_cohort,
+    positive_probability,
+    training_set,
+)
 from carequal.sources.tables import clinical_tables
-from helpers import D
+from helpers import D, base_clinic
 
 
 def _auc(pairs):
@@ -37,6 +44,44 @@ def test_logistic_model_recovers_planted_signal_on_held_out_rows(spark):
     assert _auc([(r.p, r.label) for r in scored]) > 0.8
 
 
+def test_models_score_open_followups_and_learn_from_closed_ones(spark):
+    # Made-up patients by the start of their episode, for a run on 2020-12-15.
+    starts = {1: D(2020, 4, 20), 2: D(2020, 12, 1),        # follow-up band still open, or ahead
+              3: D(2020, 4, 15), 4: D(2019, 3, 1),         # band closed: outcome known
+              5: D(2020, 12, 20)}                          # not yet started on the run date
+    c = base_clinic(spark)
+    for pid, day in starts.items():
+        c.patient(pid)
+        c.visit(pid, day, scores=["16"], codes=["F32.1"])
+    c.patient(6, deceased=1, deceased_date="2020-09-01")
+    c.visit(6, D(2020, 5, 1), scores=["16"], codes=["F32.1"])
+    c.patient(7, dob=D(1980, 1, 1))                        # older than the measure's patients
+    c.visit(7, D(2019, 3, 1), scores=["16"], codes=["F32.1"])
+    c.visit(4, D(2019, 9, 1), scores=["3"])
+    t, as_of = c.tables(), D(2020, 12, 15)
+    assert {r.patient_id for r in open_cohort(t, as_of).collect()} == {1, 2}
+    learned = {r.patient_id: (r.attended, r.not_remitted) for r in training_set(t, as_of).collect()}
+    assert learned == {3: (0, 1), 4: (1, 0)}
+
+
+def test_features_hold_nothing_from_after_the_start(spark):
+    start = D(2019, 3, 15)
+    c = base_clinic(spark)
+    c.patient(1, dob=D(2004, 3, 16))
+    c.visit(1, start, scores=["12", "17"], codes=["F32.1"])
+    for day in (D(2019, 1, 2), D(2019, 1, 2), D(2018, 12, 1), D(2017, 1, 1)):
+        c.visit(1, day)
+    c.claim(1, D(2019, 2, 1))
+    c.problem(1, "F41.1", "2018-05-01")
+    episode = spark.createDataFrame([(1, start, 1)], "patient_id long, index_date date, episode_no int")
+    before = episode_features(c.tables(), episode).select(*FEATURES).collect()
+    assert before == [(17, 14, 1, 2, 1, 1)]
+    c.visit(1, D(2019, 3, 16), scores=["27"], codes=["F33.1"])
+    c.claim(1, D(2019, 3, 16))
+    c.problem(1, "F41.1", "2019-03-16")
+    assert episode_features(c.tables(), episode).select(*FEATURES).collect() == before
+
+
 def _plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
