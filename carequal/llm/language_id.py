@@ -116,7 +116,7 @@ def word_log_probabilities(model: LanguageModel, index: HashIndex, words: _Words
     forward = np.zeros((trie.most_nodes, len(model.languages)))
     forward[0] = 1
     chances = np.vstack([model.probabilities, np.zeros(len(model.languages))])  # the last row: not a piece
-    for level in trie.levels(index, WIDEST_PIECE):
+    for level in trie.levels(index, range(1, WIDEST_PIECE + 1)):
         for piece, before in level.steps:
             known = np.flatnonzero(piece >= 0)
             forward[level.nodes.start + known] += forward[before[known]] * chances[piece[known]]

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from carequal.llm.textbytes import RangeHash
 
-#: Longer words are cut into blocks of so many bytes.
+#: Longer words don't go into a trie whole.
 LONGEST_WORD = 64
 
 
@@ -21,6 +21,11 @@ def read_pieces(ranks_file: str) -> list[bytes]:
     return [piece for _, piece in ranked]
 
 
+def piece_widths(pieces: list[bytes]) -> list[int]:
+    """The lengths, in rising order, of the pieces that a word can have: without white space, but for one space in front."""
+    return sorted({len(piece) for piece in pieces if piece and len((b"x" + piece.removeprefix(b" ") + b"x").split()) == 1})
+
+
 def hashes_of(strings: list[bytes]) -> np.ndarray:
     ends = np.cumsum([0, *map(len, strings)])
     return RangeHash(np.frombuffer(b"".join(strings), np.uint8))(ends[:-1], ends[1:])
@@ -78,8 +83,12 @@ class PrefixTrie:
         self.most_nodes = 1 + int(self._sizes.sum())
         self.terminals = np.zeros(len(words), np.int64)
 
-    def levels(self, pieces: HashIndex, widest: int) -> Iterator[Level]:
-        """Prefixes from short to long; fills ``terminals``, the node of each whole word."""
+    def levels(self, pieces: HashIndex, widths: Sequence[int]) -> Iterator[Level]:
+        """Prefixes from short to long; fills ``terminals``, the node of each whole word.
+
+        ``widths`` are the lengths of pieces to try, in rising order.
+        """
+        widest = widths[-1]
         at, free = [np.zeros(len(self._order), np.int64)], 1
         for depth in range(1, int(self._sizes.max(initial=0)) + 1):
             active = np.flatnonzero(self._sizes >= depth)
@@ -90,7 +99,7 @@ class PrefixTrie:
             nodes = np.zeros(len(self._order), np.int64)
             nodes[active] = free + np.cumsum(new) - 1
             owners, end = active[new], begin[new] + depth
-            steps = [(pieces(self._hash(end - k, end)), at[-k][owners]) for k in range(1, min(widest, depth) + 1)]
+            steps = [(pieces(self._hash(end - k, end)), at[-k][owners]) for k in widths if k <= depth]
             yield Level(slice(free, free + len(owners)), steps)
             free += len(owners)
             at = [*at[1 - widest :], nodes] if widest > 1 else [nodes]

@@ -1,34 +1,55 @@
-"""Counts tokens under a unigram vocabulary, with one forward pass over the trie of distinct words."""
+"""Counts tokens under a unigram vocabulary.
+
+Words share one forward pass over the trie of their prefixes; very long ones are worked out one by one.
+"""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carequal.llm.segmentation import HashIndex, PrefixTrie, hashes_of, read_pieces, word_blocks
-from carequal.llm.textbytes import RangeHash, text_slices, word_ranges
+from carequal.llm.segmentation import LONGEST_WORD, HashIndex, PrefixTrie, hashes_of, piece_widths, read_pieces
+from carequal.llm.textbytes import RangeHash, TextSlice, text_slices, word_ranges
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
-WIDEST_PIECE = 16
+#: Bytes of long words that are worked out at once.
+BLOCK = 1 << 18
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
 
 
+class _Words(NamedTuple):
+    """The words of a slice, each with the one space before it, and their documents."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    doc: np.ndarray
+    spaced: np.ndarray
+
+
+def _words(rows: TextSlice) -> _Words:
+    starts, ends = word_ranges(rows.data, rows.bounds, _WHITE)
+    doc = np.searchsorted(rows.bounds, starts, "right") - 1
+    spaced = (starts > rows.bounds[doc]) & (rows.data[starts - 1] == 32)
+    return _Words(starts - spaced, ends, doc, spaced)
+
+
 def piece_scores(count: int) -> np.ndarray:
-    """Log probabilities by rank: pieces are taken to be as frequent as words in natural text (Zipf's law)."""
+    """Log probabilities by rank: pieces are taken to follow Zipf's law."""
     weights = 1 / (np.arange(count) + 10.0)
     return np.log(weights / weights.sum())
 
 
-def best_segmentations(trie: PrefixTrie, index: HashIndex, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def best_segmentations(trie: PrefixTrie, index: HashIndex, widths: list[int], scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Score and number of pieces of each word's likeliest segmentation; ties take the shorter last piece."""
     best, count = np.full(trie.most_nodes, -np.inf), np.zeros(trie.most_nodes, np.int64)
     best[0] = 0
-    for level in trie.levels(index, WIDEST_PIECE):
+    for level in trie.levels(index, widths):
         score, pieces = best[level.nodes], count[level.nodes]  # views: each prefix is worked out once
         for piece, before in level.steps:
             reached = np.where(piece >= 0, best[before] + scores[piece], -np.inf)
@@ -38,34 +59,74 @@ def best_segmentations(trie: PrefixTrie, index: HashIndex, scores: np.ndarray) -
     return best[trie.terminals], count[trie.terminals]
 
 
+def best_long_segmentations(
+    hashed: RangeHash, starts: np.ndarray, ends: np.ndarray, index: HashIndex, widths: list[int], scores: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``best_segmentations`` for words of any length.
+
+    The states of all words, one more than bytes for each, are worked out block by block; each block
+    goes on from the last states of the one before.
+    """
+    sizes = ends - starts + 1
+    first = np.cumsum(sizes) - sizes
+    last = first + sizes - 1
+    score, pieces = np.zeros(len(starts)), np.zeros(len(starts), np.int64)
+    best: list[float] = []
+    count: list[int] = []
+    for begin in range(0, int(sizes.sum()), BLOCK):
+        state = np.arange(begin, min(begin + BLOCK, int(sizes.sum())))
+        word = np.searchsorted(first, state, "right") - 1
+        depth = state - first[word]
+        end = starts[word] + depth
+        steps = []
+        for width in widths:
+            deep = np.flatnonzero(depth >= width)
+            piece = index(hashed(end[deep] - width, end[deep]))
+            steps.append(np.stack([state[deep], np.full(len(deep), width), piece])[:, piece >= 0])
+        to, width, piece = np.concatenate(steps, axis=1)
+        order = np.lexsort((width, to))
+        base = begin - len(best)
+        best += np.where(depth > 0, -np.inf, 0.0).tolist()
+        count += [0] * len(state)
+        to, before = (to - base)[order], (to - width - base)[order]
+        for k, j, gain in zip(to.tolist(), before.tolist(), scores[piece[order]].tolist(), strict=True):
+            if best[j] + gain > best[k]:
+                best[k], count[k] = best[j] + gain, count[j] + 1
+        done = np.flatnonzero((last >= begin) & (last <= state[-1]))
+        score[done] = [best[k] for k in (last[done] - base).tolist()]
+        pieces[done] = [count[k] for k in (last[done] - base).tolist()]
+        best, count = best[-widths[-1] :], count[-widths[-1] :]
+    return score, pieces
+
+
 def count_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_tokens`` and ``log_probability`` for each row of ``docs``.
 
     A word is a run without white space, with the one space before it.  Its tokens are the pieces
-    of its likeliest segmentation.  Other white space counts one token a byte.  Words over 64 bytes
-    are segmented in blocks.  Null and empty texts have no tokens; repeated rows are counted each time.
+    of its likeliest segmentation.  Other white space counts one token a byte.  Null and empty texts have no tokens; repeated rows are counted each time.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = read_pieces(path)
-        index, scores = HashIndex(hashes_of(pieces)), piece_scores(len(pieces))
+        index, widths = HashIndex(hashes_of(pieces)), piece_widths(pieces)
+        scores = piece_scores(len(pieces))
         for rows in text_slices(batches, "text"):
             data, n = rows.data, rows.rows.num_rows
-            starts, ends = word_ranges(data, rows.bounds, _WHITE)
-            doc = np.searchsorted(rows.bounds, starts, "right") - 1
-            words = np.bincount(doc, minlength=n)
-            spaced = (starts > rows.bounds[doc]) & (data[starts - 1] == 32)
-            starts = starts - spaced
+            starts, ends, doc, spaced = _words(rows)
             white = np.diff(np.concatenate([[0], np.cumsum(_WHITE[data])])[rows.bounds])
             white = white - np.bincount(doc, spaced, n).astype(np.int64)
-            starts, ends = word_blocks(starts, ends)
-            doc = np.searchsorted(rows.bounds, starts, "right") - 1
-            _, first, word = np.unique(RangeHash(data)(starts, ends), return_index=True, return_inverse=True)
-            score, tokens = best_segmentations(PrefixTrie(data, starts[first], ends[first]), index, scores)
+            hashed = RangeHash(data)
+            _, first, word = np.unique(hashed(starts, ends), return_index=True, return_inverse=True)
+            begin, end = starts[first], ends[first]
+            score, tokens = np.zeros(len(first)), np.zeros(len(first), np.int64)
+            long = end - begin > LONGEST_WORD
+            trie = PrefixTrie(data, begin[~long], end[~long])
+            score[~long], tokens[~long] = best_segmentations(trie, index, widths, scores)
+            score[long], tokens[long] = best_long_segmentations(hashed, begin[long], end[long], index, widths, scores)
             columns = [
                 rows.rows.column(0),
-                pa.array(words.astype(np.int64)),
+                pa.array(np.bincount(doc, minlength=n).astype(np.int64)),
                 pa.array(np.bincount(doc, tokens[word], n).astype(np.int64) + white),
                 pa.array(np.bincount(doc, score[word], n).astype(np.float64)),
             ]
