@@ -13,7 +13,7 @@ from carequal.llm.near_duplicates import mark_near_duplicates
 from carequal.llm.packing import pack_sequences
 from carequal.llm.personal_data import PATTERNS, find_personal_data
 from carequal.llm.repeated_passages import remove_repeated_passages
-from carequal.llm.token_counts import count_tokens
+from carequal.llm.token_counts import count_tokens, learn_piece_scores
 from carequal.llm.toxicity import score_toxicity, train_toxicity_model
 
 
@@ -67,8 +67,9 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of each document under the unigram vocabulary."""
-    return count_tokens(table(spark, folder, "documents"))
+    """Tokens of each document under the unigram vocabulary, with probabilities learned from all documents."""
+    docs = table(spark, folder, "documents")
+    return count_tokens(docs, scores=learn_piece_scores(docs))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
