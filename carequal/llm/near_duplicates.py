@@ -1,7 +1,8 @@
 """Links near-duplicate documents: compressed min-hash registers propose pairs, full shingle sets confirm them.
 
 A sketch has 256 registers of 8 bits: the number of leading zeros of the smallest hash in a bucket
-and the bits that follow.  Bands of registers put similar documents into common buckets.  In each
+and the bits that follow.  Bands of registers put similar documents into common buckets.  Short texts fill too
+few registers for that, so they meet by their rarest shingles, which misses no pair.  In each
 bucket all members are first compared with one of them; after that, only sketches of different
 components are compared, in blocks, so groups of many copies never expand into all their pairs.
 """
@@ -28,6 +29,10 @@ BANDS = ROUNDS * BUCKETS // BAND_SIZE
 DEVIATIONS = 4
 #: Members of a bucket that are compared at once.
 BLOCK = 1000
+#: Sets up to this size are compared with each other exactly, without registers.
+SMALL = 64
+#: Shingles are counted in so many groups to tell rare from frequent ones.
+COUNTERS = 2**18
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -99,6 +104,73 @@ def _registers_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), ROUNDS * BUCKETS)
 
 
+def _shingles_of(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all rows and the row of each."""
+    stored = column.to_pylist()
+    return np.frombuffer(b"".join(stored), np.uint64), np.repeat(np.arange(len(stored)), [len(s) // 8 for s in stored])
+
+
+def _small_sets_match(a: pa.Array, b: pa.Array, least: float) -> np.ndarray:
+    """Whether the sets in each row of ``a`` and ``b`` have a Jaccard similarity of ``least``."""
+    (hashes, row), (others, other_row) = _shingles_of(a), _shingles_of(b)
+    hashes, row = np.concatenate([hashes, others]), np.concatenate([row, other_row])
+    order = np.lexsort((hashes, row))
+    hashes, row = hashes[order], row[order]
+    twice = (hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1])
+    common = np.bincount(row[1:][twice], minlength=len(a))
+    return common >= least * (np.bincount(row, minlength=len(a)) - common) - 1e-9
+
+
+def _may_match(a: pa.Table | pa.RecordBatch, b: pa.Table | pa.RecordBatch, least: float) -> np.ndarray:
+    """Whether the sets in each row of ``a`` and ``b`` can be similar; exact where both are small."""
+    size_a, size_b = a["size"].to_numpy(), b["size"].to_numpy()
+    small = np.maximum(size_a, size_b) <= SMALL
+    match = np.zeros(len(small), bool)
+    for rows, exact in ((np.flatnonzero(small), True), (np.flatnonzero(~small), False)):
+        if len(rows):
+            x, y = a.take(pa.array(rows)), b.take(pa.array(rows))
+            if exact:
+                match[rows] = _small_sets_match(x["shingles"], y["shingles"], least)
+            else:
+                smaller = np.minimum(size_a, size_b)[rows]
+                match[rows] = look_similar(_registers_of(x["sketch"]), _registers_of(y["sketch"]), smaller, least)
+    return match
+
+
+def _rare_shingle_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each small set, as many as two similar sets need to share one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            hashes, _ = _shingles_of(batch.column("shingles"))
+            total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        seen = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["counter", "n"])
+
+    small = sets.where(F.col("size") <= SMALL).select("rep", "shingles")
+    counted = small.select("shingles").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    counts = counted.toArrow()  # at most COUNTERS rows
+    frequency = np.zeros(COUNTERS, np.int64)
+    frequency[counts["counter"].to_numpy()] = counts["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(frequency)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, row = _shingles_of(batch.column("shingles"))
+            often = shared.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
+            order = np.lexsort((hashes, often, row))
+            size = np.bincount(row, minlength=batch.num_rows)
+            place = np.arange(len(row)) - (np.cumsum(size) - size)[row]
+            chosen = place <= (size + (-percent * size) // 100)[row]
+            reps = batch.column("rep").take(pa.array(row[chosen]))
+            yield pa.record_batch([reps, pa.array(hashes[order][chosen].view(np.int64))], names=["rep", "bucket"])
+
+    kind = sets.schema["rep"].dataType.simpleString()
+    # Band 0: no earlier bucket has compared these pairs.
+    return small.mapInArrow(keys, f"rep {kind}, bucket long").select("rep", F.lit(0).alias("band"), "bucket")
+
+
 def _band_keys() -> Column:
     """The bucket of each band of ``sketch``."""
     places = F.sequence(F.lit(0), F.lit(BANDS - 1))
@@ -115,28 +187,29 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(digests, pa.binary()),
                 pa.array([r.tobytes() for r in registers(sets)], pa.binary()),
+                pa.array([s.tobytes() if len(s) <= SMALL else b"" for s in sets], pa.binary()),
             ]
-            yield pa.record_batch(columns, names=["doc_id", "n_shingles", "set_id", "sketch"])
+            yield pa.record_batch(columns, names=["doc_id", "n_shingles", "set_id", "sketch", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_id binary, sketch binary")
+    return docs.mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_id binary, sketch binary, shingles binary")
 
 
 def _near_hubs(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Pairs of a bucket's first member with each other one, where their sketches look similar."""
+    columns = ["size", "sketch", "shingles"]
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                sizes = np.minimum(batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy())
-                similar = look_similar(*(_registers_of(batch.column(f"sketch_{s}")) for s in "ab"), sizes, least)
-                yield batch.select(["a", "b"]).filter(pa.array(similar))
+                a, b = (batch.select([f"{c}_{s}" for c in columns]).rename_columns(columns) for s in "ab")
+                yield batch.select(["a", "b"]).filter(pa.array(_may_match(a, b, least)))
 
     pairs = members.where("rep != hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
     for side in "ab":
-        pairs = pairs.join(sets.select(*(F.col(c).alias(f"{c}_{side}") for c in ("rep", "size", "sketch"))), F.col(side) == F.col(f"rep_{side}"))
+        pairs = pairs.join(sets.select(*(F.col(c).alias(f"{c}_{side}") for c in ("rep", *columns))), F.col(side) == F.col(f"rep_{side}"))
     kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(near, f"a {kind}, b {kind}")
+    return pairs.select("a", "b", *(f"{c}_{side}" for side in "ab" for c in columns)).mapInArrow(near, f"a {kind}, b {kind}")
 
 
 def _near_others(members: DataFrame, components: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -151,6 +224,7 @@ def _near_others(members: DataFrame, components: DataFrame, sets: DataFrame, lea
         found = []
         if x.num_rows and y.num_rows:
             rx, ry = _registers_of(x["sketch"]), _registers_of(y["sketch"])
+            compared_x, compared_y = (side.select(["size", "sketch", "shingles"]) for side in (x, y))
             size, other = x["size"].to_numpy(), y["size"].to_numpy()
             id_y, part_y, main = y["rep"].to_numpy(), y["component"].to_numpy(), y["main"][0].as_py()
             band = table["band"][0].as_py()
@@ -160,7 +234,8 @@ def _near_others(members: DataFrame, components: DataFrame, sets: DataFrame, lea
                 rows = np.flatnonzero(open_pair)
                 same = (ry[rows, : band * BAND_SIZE] == rx[k, : band * BAND_SIZE]).reshape(len(rows), band, BAND_SIZE)
                 rows = rows[~same.all(axis=2).any(axis=1)]  # the others were found in an earlier band's bucket
-                rows = rows[look_similar(rx[k], ry[rows], smaller[rows], least)]
+                one = compared_x.take(pa.array(np.full(len(rows), k)))
+                rows = rows[_may_match(one, compared_y.take(pa.array(rows)), least)]
                 found += [(rep, other_id) for other_id in id_y[rows].tolist()]
         kind = table.schema.field("rep").type
         return pa.table({"a": pa.array([a for a, _ in found], kind), "b": pa.array([b for _, b in found], kind)})
@@ -171,7 +246,7 @@ def _near_others(members: DataFrame, components: DataFrame, sets: DataFrame, lea
     mixed = counts.groupBy("bucket").agg(
         F.max_by("component", "count").alias("main"), (F.sum("count") - F.max("count")).alias("outside")
     )
-    rows = placed.join(mixed.where("outside > 0"), "bucket").join(sets.select("rep", "size", "sketch"), "rep")
+    rows = placed.join(mixed.where("outside > 0"), "bucket").join(sets.select("rep", "size", "sketch", "shingles"), "rep")
     blocks = {True: F.ceil(F.col("outside") / BLOCK), False: F.ceil(F.col("members") / BLOCK)}
     sides = []
     for left, side in ((True, rows.where("component != main")), (False, rows)):
@@ -216,11 +291,17 @@ def mark_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     sets = saved(
         filled.groupBy("set_id").agg(
-            F.min("doc_id").alias("rep"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")
+            F.min("doc_id").alias("rep"),
+            F.first("n_shingles").alias("size"),
+            F.first("sketch").alias("sketch"),
+            F.first("shingles").alias("shingles"),
         ),
         "distinct-sets",
     )
-    keyed = sets.select("rep", F.posexplode(_band_keys()).alias("band", "bucket"))
+    # Smaller sets than these are similar to small ones only, which their rare shingles find.
+    banded = sets.where(100 * F.col("size") >= percent * SMALL)
+    keyed = banded.select("rep", F.posexplode(_band_keys()).alias("band", "bucket"))
+    keyed = keyed.unionByName(_rare_shingle_keys(sets, percent))
     buckets = keyed.groupBy("bucket").agg(F.min("rep").alias("hub"), F.count("*").alias("members")).where("members > 1")
     members = saved(keyed.join(buckets, "bucket"), "buckets")
     # Candidates are a steady share of all documents, so their ids are never sent to every executor.
@@ -230,7 +311,7 @@ def mark_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     least = percent / 100
     hubs = saved(_confirmed(_near_hubs(members, sets, least), texts, percent), "links-hubs")
     near_hubs = connected_components(hubs)
-    others = saved(_near_others(members, near_hubs, sets, least), "near-others")
+    others = saved(_near_others(members, near_hubs, sets, least).distinct(), "near-others")
     links = near_hubs.toDF("a", "b").unionByName(_confirmed(others, texts, percent))
 
     components = connected_components(links).toDF("rep", "component")
