@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carequal.llm.collocations import mine_collocations
 from carequal.llm.decontamination import mark_contaminated
 from carequal.llm.exact_duplicates import mark_exact_duplicates, normalised
 from carequal.llm.language_id import predict_languages, train_language_model
@@ -12,6 +13,7 @@ from carequal.llm.licenses import scan_licenses
 from carequal.llm.near_duplicates import mark_near_duplicates
 from carequal.llm.packing import pack_sequences
 from carequal.llm.personal_data import PATTERNS, find_personal_data
+from carequal.llm.pieces import decode_pieces, encode_pieces
 from carequal.llm.repeated_passages import remove_repeated_passages
 from carequal.llm.token_counts import count_tokens, learn_piece_scores
 from carequal.llm.toxicity import score_toxicity, train_toxicity_model
@@ -111,3 +113,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in all documents, with their coverage and place."""
     return scan_licenses(table(spark, folder, "documents"))
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of each document in the piece vocabulary, with digests of its ids and of the text that they decode to."""
+    tokens = decode_pieces(encode_pieces(table(spark, folder, "documents")))
+    return tokens.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's firmest phrases of two or three words."""
+    return mine_collocations(table(spark, folder, "documents"))
