@@ -1,6 +1,6 @@
 """Finds phrases whose words occur together more often than their parts let expect.
 
-Texts are first written as blocks of word ids, ranked by how often a word occurs in its block, so
+Each task turns its texts into blocks of word ids, ranked by how often a word occurs in its block, so
 that frequent words have small ids.  Pairs of neighbours then fall into tiles of this id by id
 table.  A tile with many pairs is counted in a dense array, where the pair itself is the address;
 the others are sorted.  Frequent pairs get ranked ids of their own and are paired with the next
@@ -9,21 +9,25 @@ word in the same way, which gives the phrases of three words, and so on.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carequal.llm.tables import saved
 from carequal.llm.textbytes import RangeHash, text_slices, word_ranges
 
-#: Words of all languages that a task gathers before it writes their blocks.
-BLOCK_WORDS = 1 << 22
+#: Words of all languages that a task gathers before it counts their phrases.
+BLOCK_WORDS = 1 << 21
 #: Width of a tile as a power of two, and the share of its cells from which on it is counted densely.
 TILE_BITS = 10
 DENSE_SHARE = 1 / 16
+#: Strings handled at once where each takes far more memory than its text.
+ROWS = 1 << 17
 #: Bits of the table of frequent phrases that each task holds: 16 MB at most.
 MOST_MARK_BITS = 27
 
@@ -32,7 +36,17 @@ _SEPARATORS = _BREAKS | np.isin(np.arange(256), list(b" \t"))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
-BLOCKS = "lang string, words array<string>, counts array<long>, codes binary"
+
+class Block(NamedTuple):
+    """Words of one language in order.
+
+    ``codes`` are twice the place of each word in ``words``, plus one where a new piece of text starts.
+    """
+
+    lang: str
+    words: pa.LargeStringArray
+    counts: np.ndarray
+    codes: np.ndarray
 
 
 def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.LargeStringArray:
@@ -46,12 +60,17 @@ def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Large
 
 
 def _hashes(strings: pa.LargeStringArray) -> np.ndarray:
+    """A hash of each string; hashing takes many times a string's size, so it is done for some at a time."""
     offsets = np.frombuffer(strings.buffers()[1], np.int64)[strings.offset : strings.offset + len(strings) + 1]
-    return RangeHash(np.frombuffer(strings.buffers()[2] or b"", np.uint8))(offsets[:-1], offsets[1:])
+    data, found = np.frombuffer(strings.buffers()[2] or b"", np.uint8), np.empty(len(strings), np.uint64)
+    for k in range(0, len(strings), ROWS):
+        ends = offsets[k : k + ROWS + 1]
+        found[k : k + ROWS] = RangeHash(data[ends[0] : ends[-1]])(ends[:-1] - ends[0], ends[1:] - ends[0])
+    return found
 
 
-def _block(lang: str, words: list[pa.LargeStringArray], starts: list[np.ndarray]) -> dict:
-    """One language's words as ids by falling frequency; the lowest bit of a code marks the start of a piece."""
+def _block(lang: str, words: list[pa.LargeStringArray], starts: list[np.ndarray]) -> Block:
+    """Rank the words by falling frequency."""
     coded = pa.chunked_array(words).combine_chunks().dictionary_encode()
     ids = coded.indices.to_numpy()
     counts = np.bincount(ids, minlength=len(coded.dictionary))
@@ -59,32 +78,14 @@ def _block(lang: str, words: list[pa.LargeStringArray], starts: list[np.ndarray]
     rank = np.empty(len(order), np.int32)
     rank[order] = np.arange(len(order), dtype=np.int32)
     codes = rank[ids] * 2 + np.concatenate(starts)
-    return {"lang": lang, "words": coded.dictionary.take(order), "counts": counts[order], "codes": codes.astype("<i4").tobytes()}
-
+    return Block(lang, coded.dictionary.take(order), counts[order], codes)
 
-def _rows(blocks: list[dict]) -> pa.RecordBatch:
-    ends = np.cumsum([0] + [len(block["counts"]) for block in blocks]).astype(np.int32)
-    words = pa.concat_arrays([block["words"].cast(pa.string()) for block in blocks])
-    counts = pa.array(np.concatenate([block["counts"] for block in blocks]), pa.int64())
-    columns = {
-        "lang": pa.array([block["lang"] for block in blocks], pa.string()),
-        "words": pa.ListArray.from_arrays(ends, words),
-        "counts": pa.ListArray.from_arrays(ends, counts),
-        "codes": pa.array([block["codes"] for block in blocks], pa.binary()),
-    }
-    return pa.record_batch(columns)
 
-
-def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write texts as blocks of word ids, one per language and ``BLOCK_WORDS`` words."""
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """Gather the words of texts in blocks, one per language for every ``BLOCK_WORDS`` words."""
     words: dict[str, list[pa.LargeStringArray]] = {}
     starts: dict[str, list[np.ndarray]] = {}
     held = 0
-
-    def blocks() -> Iterator[pa.RecordBatch]:
-        for lang in words:
-            yield _rows([_block(lang, words[lang], starts[lang])])
-
     for part in text_slices(batches, "text"):
         data = _LOWER[part.data]
         first, last = word_ranges(data, part.bounds, _SEPARATORS)
@@ -103,9 +104,12 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 starts.setdefault(lang, []).append(new_piece[own])
         held += len(first)
         if held >= BLOCK_WORDS:
-            yield from blocks()
-            words, starts, held = {}, {}, 0
-    yield from blocks()
+            while words:
+                lang, own = words.popitem()
+                yield _block(lang, own, starts.pop(lang))
+            held = 0
+    for lang, own in words.items():
+        yield _block(lang, own, starts[lang])
 
 
 def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -142,14 +146,14 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate(lefts), np.concatenate(rights), np.concatenate(counts), place
 
 
-def _phrases(words: pa.LargeStringArray, codes: np.ndarray, marks: list[np.ndarray]) -> tuple[pa.LargeStringArray, np.ndarray]:
-    """Phrases of one word more than there are ``marks``, and their counts in one block.
+def _phrases(block: Block, marks: list[np.ndarray]) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """Phrases of one word more than there are ``marks``, and their counts in the block.
 
     ``marks`` tell, for one word, two words and so on, which phrases may be frequent.  A phrase is
     counted only if it begins and ends with such phrases.
     """
-    word, new_piece = codes.astype(np.int64) >> 1, (codes & 1).astype(bool)
-    names, counts, at, phrase = words, np.zeros(0, np.int64), np.arange(len(word)), word
+    word, new_piece = block.codes.astype(np.int64) >> 1, (block.codes & 1).astype(bool)
+    names, counts, at, phrase = block.words, block.counts, np.arange(len(word)), word
     for extra, mark in enumerate(marks, 1):
         usable = mark[_hashes(names) & np.uint64(len(mark) - 1)]
         held = np.zeros(len(word) + 1, bool)
@@ -160,8 +164,9 @@ def _phrases(words: pa.LargeStringArray, codes: np.ndarray, marks: list[np.ndarr
         order = np.argsort(-counts, kind="stable")
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
-        parts = names.take(pa.array(left[order])), words.take(pa.array(right[order]))
-        names, counts, phrase = pa.compute.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())), counts[order], rank[place]
+        parts = names.take(pa.array(left[order])), block.words.take(pa.array(right[order]))
+        names = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
+        counts, phrase = counts[order], rank[place]
     return names, counts
 
 
@@ -188,40 +193,33 @@ def _marks(frequent: DataFrame, rows: int) -> np.ndarray:
 def count_phrases(docs: DataFrame, max_words: int = 3, least: int = 10) -> tuple[DataFrame, DataFrame]:
     """Occurrences of all phrases of up to ``max_words`` words that occur ``least`` times in their language.
 
-    Returns ``lang, phrase, words, n`` and each language's number of word occurrences, ``lang, n``.
+    Returns ``lang, phrase, n, words`` and each language's number of word occurrences, ``lang, n``.
     """
-    spark = docs.sparkSession
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
-    blocks = saved(docs.select(lang, "text").mapInArrow(_encode, BLOCKS), "word-blocks")
-    totals = blocks.groupBy("lang").agg(F.sum(F.octet_length("codes") / 4).cast("long").alias("n"))
-
-    def frequent(counted: DataFrame, words: int) -> DataFrame:
-        sums = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        return saved(sums.select("lang", "phrase", F.lit(words).alias("words"), "n"), f"phrases-{words}")
-
-    single = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("word"))
-    levels = [frequent(single.select("lang", F.col("word.words").alias("phrase"), F.col("word.counts").alias("n")), 1)]
-    marks: list[np.ndarray] = []
-    for words in range(2, max_words + 1):
-        marks.append(_marks(levels[-1], levels[-1].count()))
-        shared = spark.sparkContext.broadcast(marks)
-
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
+
+    def counted(marks: list[np.ndarray]) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(marks)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tables = [np.unpackbits(packed.view(np.uint8), bitorder="little").view(bool) for packed in shared.value]
-            for batch in batches:
-                for row in range(batch.num_rows):
-                    lang, names, _, codes = (column[row] for column in batch.columns)
-                    found, n = _phrases(names.values.cast(pa.large_string()), np.frombuffer(codes.as_buffer(), "<i4"), tables)
-                    for k in range(0, len(n), 100_000):
-                        part = found.slice(k, 100_000).cast(pa.string())
-                        langs = pa.array([lang.as_py()], pa.string()).take(pa.array(np.zeros(len(part), np.int8)))
-                        yield pa.record_batch([langs, part, pa.array(n[k : k + 100_000])], ["lang", "phrase", "n"])
-
-        levels.append(frequent(blocks.mapInArrow(count, "lang string, phrase string, n long"), words))
-    every = levels[0]
-    for level in levels[1:]:
-        every = every.unionByName(level)
-    return every, totals
+            for block in _blocks(batches):
+                phrases, n = _phrases(block, tables)
+                for k in range(0, len(n), ROWS):
+                    part = phrases.slice(k, ROWS).cast(pa.string())
+                    lang = pa.array([block.lang]).take(pa.array(np.zeros(len(part), np.int8)))
+                    yield pa.record_batch([lang, part, pa.array(n[k : k + ROWS])], ["lang", "phrase", "n"])
+
+        sums = texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase")
+        return sums.agg(F.sum("n").alias("n")).withColumn("words", F.lit(len(marks) + 1))
+
+    every_word = saved(counted([]), "words")
+    frequent = every_word.where(F.col("n") >= least)
+    found, marks = frequent, []
+    for _ in range(1, max_words):
+        marks.append(_marks(frequent, frequent.count()))
+        frequent = saved(counted(marks).where(F.col("n") >= least), "phrases")
+        found = found.unionByName(frequent)
+    return found, every_word.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def mine_collocations(docs: DataFrame, max_words: int = 3, least: int = 10, absorbed_percent: int = 50, top: int = 2000) -> DataFrame:

@@ -13,6 +13,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
+from math import inf
 
 import ahocorasick
 import numpy as np
@@ -26,24 +27,27 @@ SPACE = "▁"
 #: Letters, single digits or other characters, each with the spaces before them.  Vocabularies seldom mix
 #: these in one piece; raised digits count as other characters, since a piece may join them to a full stop.
 _PARTS = re.compile(rf"{SPACE}*[^\W\d_¹²³]+|{SPACE}*\d|{SPACE}*(?:[^\w{SPACE}]|[_¹²³])+|{SPACE}+")
-#: Parts of texts and pairs of pieces that are remembered for the next time they occur.
-_KEPT_PARTS, _KEPT_PAIRS = 500_000, 1_000_000
-_KEPT_LENGTH = 64
+#: Newer and as many older results are remembered for the next time; longer texts aren't worth it.
+_KEPT, _KEPT_LENGTH = 150_000, 64
 
 
-class _Known(dict):
-    """Ids of the parts of texts met before, as 32-bit integers."""
+class _Remembered(dict):
+    """Results of a function by its argument, a text."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
-        self._encode = encode
+    def __init__(self, function: Callable):
+        self._function = function
+        self._older: dict[str, object] = {}
 
-    def __missing__(self, part: str) -> bytes:
-        ids = array("i", self._encode(part)).tobytes()
-        if len(part) < _KEPT_LENGTH:
-            if len(self) >= _KEPT_PARTS:
+    def __missing__(self, argument: str) -> object:
+        result = self._older.get(argument)
+        if result is None:
+            result = self._function(argument)
+        if len(argument) < _KEPT_LENGTH:
+            if len(self) >= _KEPT:
+                self._older = dict(self)
                 self.clear()
-            self[part] = ids
-        return ids
+            self[argument] = result
+        return result
 
 
 class PieceEncoder:
@@ -59,50 +63,54 @@ class PieceEncoder:
         self._end = np.array([self.model.eos_id()], np.int32).tobytes()
         self._automaton = ahocorasick.Automaton()
         for piece in self._ids:
-            self._automaton.add_word(piece, len(piece))
+            if len(piece) > 1:
+                self._automaton.add_word(piece, len(piece))
         self._automaton.make_automaton()
         # If every piece lies within one part, no merge reaches from one part of a text into the next.
         self._in_parts = all(map(_PARTS.fullmatch, self._ids))
-        self._compatible: dict[tuple[str, str], bool] = {}
-        self._known = _Known(lambda part: self.ids(self.split(part)))
+        self._compatible = _Remembered(self.compatible)
+        self._known = _Remembered(lambda part: array("i", self.ids(self.split(part))).tobytes())
+
+    def _score(self, pair: list[str]) -> float:
+        return self._scores.get("".join(pair), -inf) if len(pair) == 2 else -inf
 
     def merge(self, text: str) -> list[str]:
         """Merge neighbours, the best score and then the leftmost first, until nothing is left to merge."""
         parts = list(text)
-        while True:
-            pairs = ((parts[k] + parts[k + 1], k) for k in range(len(parts) - 1))
-            found = [(-self._scores[pair], k) for pair, k in pairs if pair in self._scores]
-            if not found:
-                return parts
-            _, k = min(found)
+        scores = [self._scores.get(text[k : k + 2], -inf) for k in range(len(text))]  # of each part with the next
+        scores[-1:] = [-inf]
+        while (best := max(scores, default=-inf)) > -inf:
+            k = scores.index(best)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            scores[k : k + 2] = [self._score(parts[k : k + 2])]
+            if k:
+                scores[k - 1] = self._score(parts[k - 1 : k + 1])
+        return parts
+
+    def compatible(self, pair: str) -> bool:
+        """Whether merging the text of two pieces, given with a blank between them, yields them again.
 
-    def compatible(self, left: str, right: str) -> bool:
-        """Whether merging the text of two pieces gives them back; ``left`` is empty at the start of a text."""
-        known = self._compatible.get((left, right))
-        if known is None:
-            if len(self._compatible) >= _KEPT_PAIRS:
-                self._compatible.clear()
-            known = self.merge(left + right) == [piece for piece in (left, right) if piece]
-            self._compatible[left, right] = known
-        return known
+        The first one is empty at the start of a text.
+        """
+        return self.merge(pair.replace(" ", "")) == pair.lstrip(" ").split(" ")
 
     def split(self, text: str) -> list[str]:
         """The pieces of a normalised text.  A character outside the vocabulary is a piece of its own."""
         lengths = [[1] for _ in text]  # of the pieces that start at each place, the longest last
         for last, length in self._automaton.iter(text):
-            if length > 1:
-                lengths[last + 1 - length].append(length)
+            lengths[last + 1 - length].append(length)
         failed = bytearray(len(text) // 8 + 1)
         pieces, at = [""], 0
         while at < len(text):
-            fits = False
-            while lengths[at] and not fits:
-                end = at + lengths[at].pop()
-                fits = not failed[end >> 3] >> (end & 7) & 1 and self.compatible(pieces[-1], text[at:end])
-            if fits:
-                pieces.append(text[at:end])
-                at = end
+            before, left = pieces[-1], lengths[at]
+            while left:
+                end = at + left.pop()
+                if failed[end >> 3] >> (end & 7) & 1:
+                    continue
+                if self._compatible[f"{before} {text[at:end]}"]:
+                    pieces.append(text[at:end])
+                    at = end
+                    break
             else:
                 failed[at >> 3] |= 1 << (at & 7)
                 at -= len(pieces.pop())
