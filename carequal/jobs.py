@@ -20,7 +20,8 @@ from carequal.operators import exclusions as ex
 from carequal.operators import observations as ob
 from carequal.operators import population as pop
 from carequal.operators.followup import followup_band_matches
-from carequal.plans import audits, history, measure, outcomes, records, severity, staging
+from carequal.operators.linkage import duplicate_people
+from carequal.plans import audits, comparisons, history, measure, outcomes, records, severity, staging
 from carequal.plans.models import followup_attendance_model as _attendance_model
 from carequal.plans.models import nonremission_risk_model as _risk_model
 from carequal.plans.periods import followup_envelope
@@ -166,6 +167,17 @@ def death_date_profile(spark: SparkSession, location: str) -> DataFrame:
     return audits.death_date_profile(clinical_tables(spark, location).patients)
 
 
+def registered_people(users: DataFrame) -> DataFrame:
+    """Patients' records as ``id, last, first, born``."""
+    return users.where("UserType = 3").select(
+        F.col("uid").alias("id"), F.col("ulname").alias("last"), F.col("ufname").alias("first"), F.col("ptDob").alias("born"))
+
+
+def duplicate_patients(spark: SparkSession, location: str) -> DataFrame:
+    """Pairs of patient records that are probably one person's, whose episodes are therefore split."""
+    return duplicate_people(registered_people(clinical_tables(spark, location).users))
+
+
 # ---- exclusions ----------------------------------------------------------------------------
 
 def problem_onset_dates(spark: SparkSession, location: str) -> DataFrame:
@@ -382,6 +394,26 @@ def time_to_remission_curve(spark: SparkSession, location: str) -> DataFrame:
     return severity.time_to_remission_curve(clinical_tables(spark, location))
 
 
+def stabilised_clinic_rates(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+    """Clinics' remission rates drawn towards the overall level, the more so the fewer patients they have."""
+    return comparisons.stabilised_clinic_rates(_run(spark, location, months, as_of))
+
+
+def matched_clinic_comparison(spark: SparkSession, location: str, months: int = 6) -> DataFrame:
+    """Each clinic's remission rate beside that of the most similar patients of other clinics."""
+    return comparisons.matched_clinic_comparison(clinical_tables(spark, location), months)
+
+
+def remission_factors(spark: SparkSession, location: str) -> DataFrame:
+    """What speeds up or slows down remission, each factor with the others held equal."""
+    return comparisons.remission_factors(clinical_tables(spark, location))
+
+
+def relapse_after_remission(spark: SparkSession, location: str) -> DataFrame:
+    """How many remitted patients score high again within a year, per clinic and overall."""
+    return comparisons.relapse_after_remission(clinical_tables(spark, location))
+
+
 # ---- patients' records ---------------------------------------------------------------------
 
 def stage_episodes(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
@@ -404,6 +436,11 @@ def patient_event_timeline(spark: SparkSession, location: str) -> DataFrame:
     return records.patient_event_timeline(clinical_tables(spark, location))
 
 
+def condition_periods(spark: SparkSession, location: str, gap_months: int = 14) -> DataFrame:
+    """Continuous periods in which each of a patient's conditions was recorded."""
+    return records.condition_periods(clinical_tables(spark, location), gap_months)
+
+
 def deidentified_score_extract(spark: SparkSession, location: str, secret: str | None = None) -> DataFrame:
     """Scores of every episode without identities; without ``secret``, codes that no later run can repeat."""
     return records.deidentified_score_extract(clinical_tables(spark, location), secret or token_hex(32))

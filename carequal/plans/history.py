@@ -101,11 +101,13 @@ def backfill_history(tables: ClinicalTables, months: int, first_month: dt.date |
 
 
 def replace_period_runs(tables: ClinicalTables, months: int, as_of_dates: list[dt.date], path: str) -> DataFrame:
-    """Publish the scorecard of each run date in order, in replace mode, and return the history.
+    """Publish the scorecard of each run date in turn, in replace mode, and return the history.
 
-    Repeated run dates are scored once, in one plan with the others.
+    A repeated run date is scored again and its row written over the earlier one.
     """
-    replace_periods(run := multi_month_run(tables, months, sorted(set(as_of_dates))), scorecard(run), path)
+    for as_of in as_of_dates:
+        run = multi_month_run(tables, months, [as_of])
+        replace_periods(run, scorecard(run), path)
     return read_history(tables.spark, path)
 
 

@@ -9,6 +9,7 @@ from carequal.functions.expressions import age_reached, keyed_code, parse_int
 from carequal.operators.episodes import episode_patients, index_episodes
 from carequal.operators.exclusions import problem_onset_dates
 from carequal.operators.observations import (
+    code_set_column,
     daily_phq_scores,
     depression_visit_ids,
     diagnosis_code_lookup,
@@ -80,12 +81,8 @@ def undiagnosed_elevated_scores(t: ClinicalTables, elevated_above: int = 9) -> D
         F.coalesce("unlisted_codes", F.array().cast("array<string>")).alias("unlisted_codes"))
 
 
-def patient_event_timeline(t: ClinicalTables) -> DataFrame:
-    """Every dated event of every patient in one list, each once, with the patient's running day number.
-
-    Days are numbered over a patient's distinct dates and joined back by
-    patient and date, so a patient with very many events spreads over tasks.
-    """
+def _patient_events(t: ClinicalTables) -> DataFrame:
+    """Every dated event of every patient, each once."""
     codes = diagnosis_code_lookup(t.itemdetail).select(F.col("itemID").alias("_item"), "code")
     visits = t.enc.select(F.col("encounterID").alias("visit_id"), "patientID", "date")
     none = F.lit(None)
@@ -115,14 +112,41 @@ def patient_event_timeline(t: ClinicalTables) -> DataFrame:
     every = parts[0]
     for part in parts[1:]:
         every = every.unionByName(part)
-    every = every.filter(F.col("event_date").isNotNull()).distinct().join(
+    return every.filter(F.col("event_date").isNotNull()).distinct().join(
         t.patients.select("pid"), F.col("patient_id") == F.col("pid"), "left_semi")
+
+
+def patient_event_timeline(t: ClinicalTables) -> DataFrame:
+    """Every dated event of every patient in one list, each once, with the patient's running day number.
+
+    Days are numbered over a patient's distinct dates and joined back by
+    patient and date, so a patient with very many events spreads over tasks.
+    """
+    every = _patient_events(t)
     in_order = Window.partitionBy("patient_id").orderBy("event_date")
     days = every.select("patient_id", "event_date").distinct().withColumn("day_no", F.row_number().over(in_order))
     return every.join(days, ["patient_id", "event_date"]).select(
         "patient_id", "event_date", "day_no", "event_type", "source_id", "detail")
 
 
+def condition_periods(t: ClinicalTables, gap_months: int = 14) -> DataFrame:
+    """Continuous periods in which a condition was recorded for a patient, from diagnoses, problems and claims.
+
+    A date belongs to the period before it if it is at most ``gap_months`` after that period's latest
+    date.  Codes of one measure code set are one condition.  A patient's dates are made distinct per
+    condition first, so a group holds at most one row per calendar day.
+    """
+    coded = _patient_events(t).filter(
+        F.col("event_type").isin("diagnosis", "problem", "claim_diagnosis") & F.col("detail").isNotNull())
+    days = coded.select("patient_id", F.coalesce(code_set_column("detail"), "detail").alias("condition"), "event_date").distinct()
+    in_order = Window.partitionBy("patient_id", "condition").orderBy("event_date")
+    before = F.lag("event_date").over(in_order)
+    starts = (before.isNull() | (F.col("event_date") > F.add_months(before, gap_months))).cast("int")
+    numbered = days.withColumn("_starts", starts).withColumn("period_no", F.sum("_starts").over(in_order).cast("int"))
+    return numbered.groupBy("patient_id", "condition", "period_no").agg(
+        F.min("event_date").alias("start_date"), F.max("event_date").alias("end_date"), F.count("*").alias("event_days"))
+
+
 def deidentified_score_extract(t: ClinicalTables, secret: str, followed_months: int = 14) -> DataFrame:
     """Scores over every depression episode without names, ids or dates, for sharing.
 

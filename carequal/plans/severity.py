@@ -19,7 +19,7 @@ from carequal.plans.periods import index_envelope
 from carequal.sources.tables import ClinicalTables
 
 
-def _with_baseline(episodes: DataFrame, scores: DataFrame) -> DataFrame:
+def with_baseline(episodes: DataFrame, scores: DataFrame) -> DataFrame:
     """Add ``baseline`` to rows with ``account_key`` and ``index_date``."""
     scores = scores.select(F.col("account_no").alias("_account"), F.col("visit_date").alias("_day"),
                            F.col("top_score").alias("baseline"))
@@ -27,11 +27,11 @@ def _with_baseline(episodes: DataFrame, scores: DataFrame) -> DataFrame:
     return episodes.join(scores, same_day, "left").drop("_account", "_day")
 
 
-def _detail_with_baseline(run: MeasureRun) -> DataFrame:
+def _detailwith_baseline(run: MeasureRun) -> DataFrame:
     detail = run.detail.select("period_id", F.col("clinic_key").alias("clinic"),
                                norm_key("account_no").alias("account_key"), "index_date", "latest_phq_score",
                                "remission")
-    return _with_baseline(detail, account_day_scores(run.tables, index_envelope(run.periods)))
+    return with_baseline(detail, account_day_scores(run.tables, index_envelope(run.periods)))
 
 
 def depression_response_rates(run: MeasureRun) -> DataFrame:
@@ -40,7 +40,7 @@ def depression_response_rates(run: MeasureRun) -> DataFrame:
     Patients without a readable follow-up score count as not responding.
     """
     responded = F.coalesce(parse_int("latest_phq_score") * 2 <= F.col("baseline"), F.lit(False))
-    groups = _detail_with_baseline(run).select(
+    groups = _detailwith_baseline(run).select(
         F.explode(F.array("clinic", F.lit("ALL"))).alias("clinic"), responded.alias("responded"), "remission")
     return groups.groupBy("clinic").agg(
         F.count("*").alias("denominator"), F.count_if("responded").alias("responders"),
@@ -56,7 +56,7 @@ def severity_adjusted_clinic_rates(run: MeasureRun) -> DataFrame:
     ``adjusted_rate`` that ratio times the overall remission rate; both are
     NULL where nothing was expected.
     """
-    counts = _detail_with_baseline(run).groupBy(
+    counts = _detailwith_baseline(run).groupBy(
         "period_id", "clinic", severity_band(F.col("baseline")).alias("band"),
     ).agg(F.count("*").alias("n"), F.count_if("remission").alias("remitted"))
     band, everyone = Window.partitionBy("period_id", "band"), Window.partitionBy("period_id")
@@ -75,26 +75,34 @@ def severity_adjusted_clinic_rates(run: MeasureRun) -> DataFrame:
     )
 
 
-def time_to_remission_curve(t: ClinicalTables, followed_months: int = 14) -> DataFrame:
-    """Share of episodes not yet in remission by day since their start, per severity band and overall (``ALL``).
+def remission_times(t: ClinicalTables, followed_months: int = 14) -> DataFrame:
+    """Each patient's episodes with ``baseline``, ``remitted_on`` and ``last_scored``, in days since the start.
 
-    A Kaplan-Meier estimate: an episode whose patient is no longer scored
-    leaves the patients at risk on the day of its last score, so it counts
-    neither as a remission nor as a failure.  Episodes with no score in the
-    ``followed_months`` after their start are left out.
+    Episodes with no score in the ``followed_months`` after their start are left out.
     """
-    episodes = episode_patients(index_episodes(qualifying_phq_events(t)), t.patients).select(
-        "patient_id", F.col("account_no").alias("account_key"), "index_date").distinct()
+    keys = ("patient_id", "account_key", "episode_no", "index_date")
+    episodes = episode_patients(index_episodes(qualifying_phq_events(t)), t.patients).withColumnRenamed(
+        "account_no", "account_key").select(*keys).distinct()
     days = daily_phq_scores(t).filter("has_nonblank").select(
         F.col("patient_id").alias("_scored"), "visit_date", parse_int("min_prefix").alias("score"))
     followed = (episodes["patient_id"] == days["_scored"]) & (days["visit_date"] > episodes["index_date"]) & (
         days["visit_date"] <= F.add_months(episodes["index_date"], followed_months))
     since_start = F.datediff("visit_date", "index_date")
-    times = episodes.join(days, followed, "inner").groupBy("patient_id", "account_key", "index_date").agg(
+    times = episodes.join(days, followed, "inner").groupBy(*keys).agg(
         F.min(F.when(F.col("score") < 5, since_start)).alias("remitted_on"), F.max(since_start).alias("last_scored"))
+    return with_baseline(times, account_day_scores(t))
+
+
+def time_to_remission_curve(t: ClinicalTables, followed_months: int = 14) -> DataFrame:
+    """Share of episodes not yet in remission by day since their start, per severity band and overall (``ALL``).
+
+    A Kaplan-Meier estimate: an episode whose patient is no longer scored
+    leaves the patients at risk on the day of its last score, so it counts
+    neither as a remission nor as a failure.
+    """
     bands = F.array(severity_band(F.col("baseline")), F.lit("ALL"))
     leaving = (
-        _with_baseline(times, account_day_scores(t))
+        remission_times(t, followed_months)
         .select(F.explode(bands).alias("severity"), "remitted_on",
                 F.coalesce("remitted_on", "last_scored").alias("day"))
         .groupBy("severity", "day").agg(F.count("*").alias("leaving"), F.count("remitted_on").alias("remissions"))

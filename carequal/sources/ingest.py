@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carequal.sources.runs import new_run
 from carequal.sources.schemas import KEYS, SCHEMAS, TABLE_NAMES
-from carequal.sources.tables import check_schema
+from carequal.sources.tables import checked_table
 
 
 def split_on_key(df: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
@@ -47,8 +47,7 @@ def ingest_clinical_tables(spark: SparkSession, location: str, output: str, fmt:
     quarantined = []
     every_field = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     for name in TABLE_NAMES:
-        raw = spark.read.format(fmt).load(f"{location.rstrip('/')}/{name}.{fmt}")
-        typed = check_schema(name, raw)
+        typed = checked_table(spark, f"{location.rstrip('/')}/{name}.{fmt}", name, fmt)
         keys = KEYS.get(name)
         if keys:
             good, bad = split_on_key(typed, keys)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -36,12 +38,31 @@ SELF_DESCRIBING = ("parquet", "orc")
 _checked: set[tuple[str, str]] = set()
 
 
+def checked_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read a stored table after checking the columns and types of every one of its files.
+
+    A file that lacks a column would otherwise give NULLs without a word.
+    """
+    table = spark.read.format(fmt).load(path)
+    if fmt in SELF_DESCRIBING:
+        files = table.inputFiles()
+
+        def check(file: str) -> None:
+            one = spark.read.option("basePath", path).format(fmt).load(unquote(file))
+            check_schema(f"{name} ({file})", one, SCHEMAS[name])
+
+        if len(files) > 1:
+            with ThreadPoolExecutor(16) as several:
+                list(several.map(check, files))
+    return check_schema(name, table)
+
+
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet",
                verify: bool = False) -> DataFrame:
     """Read ``{location}/{name}.{fmt}`` with its declared schema.
 
-    A missing column or a different type raises ``SchemaMismatch``.  The stored
-    schema of a Parquet or ORC table is looked at once per application, or each
+    A missing column or a different type in any file raises ``SchemaMismatch``.  The
+    files of a Parquet or ORC table are looked at once per application, or each
     time with ``verify=True``; after that the declared schema is handed to the
     reader, so later reads spend no job on it.
     """
@@ -49,7 +70,7 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     seen = (spark.sparkContext.applicationId, path)
     if fmt in SELF_DESCRIBING and not verify and seen in _checked:
         return spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
-    table = check_schema(name, spark.read.format(fmt).load(path))
+    table = checked_table(spark, path, name, fmt)
     _checked.add(seen)
     return table
 
