@@ -22,12 +22,12 @@ from carequal.llm.tables import saved
 from carequal.llm.textbytes import RangeHash, text_slices, word_ranges
 
 #: Words of all languages that a task gathers before it counts their phrases.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 #: Width of a tile as a power of two, and the share of its cells from which on it is counted densely.
 TILE_BITS = 10
 DENSE_SHARE = 1 / 16
 #: Strings handled at once where each takes far more memory than its text.
-ROWS = 1 << 17
+ROWS = 1 << 16
 #: Bits of the table of frequent phrases that each task holds: 16 MB at most.
 MOST_MARK_BITS = 27
 

@@ -28,7 +28,7 @@ SPACE = "▁"
 #: these in one piece; raised digits count as other characters, since a piece may join them to a full stop.
 _PARTS = re.compile(rf"{SPACE}*[^\W\d_¹²³]+|{SPACE}*\d|{SPACE}*(?:[^\w{SPACE}]|[_¹²³])+|{SPACE}+")
 #: Newer and as many older results are remembered for the next time; longer texts aren't worth it.
-_KEPT, _KEPT_LENGTH = 150_000, 64
+_KEPT, _KEPT_LENGTH = 260_000, 64
 
 
 class _Remembered(dict):
