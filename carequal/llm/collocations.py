@@ -23,6 +23,8 @@ from carequal.llm.textbytes import RangeHash, text_slices, word_ranges
 
 #: Words of all languages that a task gathers before it counts their phrases.
 BLOCK_WORDS = 1 << 20
+#: Text handled at once; each byte takes many times its size on the way to words.
+SLICE_BYTES = 1 << 20
 #: Width of a tile as a power of two, and the share of its cells from which on it is counted densely.
 TILE_BITS = 10
 DENSE_SHARE = 1 / 16
@@ -86,7 +88,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     words: dict[str, list[pa.LargeStringArray]] = {}
     starts: dict[str, list[np.ndarray]] = {}
     held = 0
-    for part in text_slices(batches, "text"):
+    for part in text_slices(batches, "text", SLICE_BYTES):
         data = _LOWER[part.data]
         first, last = word_ranges(data, part.bounds, _SEPARATORS)
         if not len(first):
@@ -208,6 +210,8 @@ def count_phrases(docs: DataFrame, max_words: int = 3, least: int = 10) -> tuple
                     part = phrases.slice(k, ROWS).cast(pa.string())
                     lang = pa.array([block.lang]).take(pa.array(np.zeros(len(part), np.int8)))
                     yield pa.record_batch([lang, part, pa.array(n[k : k + ROWS])], ["lang", "phrase", "n"])
+                del block, phrases, n
+                pa.default_memory_pool().release_unused()  # blocks differ in size, so pools would keep the sum of many
 
         sums = texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase")
         return sums.agg(F.sum("n").alias("n")).withColumn("words", F.lit(len(marks) + 1))
