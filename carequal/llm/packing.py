@@ -24,6 +24,8 @@ from carequal.llm.tables import saved
 
 #: How byte-level BPE splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Name of the special token, whose id follows all others.
+SPECIAL = "<|endoftext|>"
 #: Partitions whose open windows are merged together.
 MERGED_PARTITIONS = 64
 _CACHED_WORDS = 300_000
@@ -36,12 +38,16 @@ PIECES = pa.schema(
 
 
 class ByteTokenizer:
-    """Token ids of whole texts, as little-endian 32-bit bytes; special tokens' strings are ordinary text."""
+    """Token ids of whole texts, as little-endian 32-bit bytes.
+
+    The name of the vocabulary's special token stands for that token, also within a text.
+    """
 
     def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._special_id = np.array([len(ranks)], "<u4").tobytes()
         self._words: dict[str, bytes] = {}
         self._double_space = re.compile(r"\s\s").search
 
@@ -49,6 +55,8 @@ class ByteTokenizer:
         return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
+        if SPECIAL in text:
+            return self._special_id.join(map(self, text.split(SPECIAL)))
         if self._double_space(text):
             return self._encode(text)
         # Without double spaces no token reaches over a single space, so words can be encoded one by one.
