@@ -12,20 +12,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from carequal.llm.packing import SPLIT
-from carequal.llm.segmentation import HashIndex, PrefixTrie, hashes_of, read_pieces, word_blocks
+from carequal.llm.segmentation import LONGEST_WORD, HashIndex, PrefixTrie, hashes_of, read_pieces
 from carequal.llm.textbytes import RangeHash, TextSlice, text_slices, word_ranges
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-WIDEST_PIECE = 8
 UNKNOWN = "und"
 _SMOOTHING = 0.1
+#: Bytes of a long word that are looked up at once.
+_BLOCK = 1 << 16
+#: States that fall below this are scaled up.
+_SMALL = 1e-100
 _NOT_LETTERS = np.ones(256, bool)
 _NOT_LETTERS[[*range(97, 123), *range(128, 256)]] = False
 
@@ -49,16 +51,16 @@ class _Words(NamedTuple):
 
 
 def _words(rows: TextSlice) -> _Words:
-    starts, ends = word_blocks(*word_ranges(rows.data, rows.bounds, _NOT_LETTERS))
+    starts, ends = word_ranges(rows.data, rows.bounds, _NOT_LETTERS)
     _, first, word = np.unique(RangeHash(rows.data)(starts, ends), return_index=True, return_inverse=True)
     doc = np.searchsorted(rows.bounds, starts, "right") - 1
     return _Words(rows.data, starts[first], ends[first], word, doc)
 
 
-def _lowered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        k = batch.schema.get_field_index("text")
-        yield batch.set_column(k, "text", pc.utf8_lower(batch.column(k)))
+def _in_words(piece: bytes) -> bytes:
+    """The piece without the space before a word; empty if no word can hold it."""
+    bare = piece.removeprefix(b" ")
+    return b"" if _NOT_LETTERS[np.frombuffer(bare, np.uint8)].any() else bare
 
 
 def train_language_model(docs: DataFrame, tokenizer_dir: str | None = None) -> LanguageModel:
@@ -74,7 +76,7 @@ def train_language_model(docs: DataFrame, tokenizer_dir: str | None = None) -> L
         ranks = {piece: k for k, piece in enumerate(pieces)}
         encode = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         totals: dict[str, np.ndarray] = {}
-        for rows in text_slices(_lowered(batches), "text"):
+        for rows in text_slices(batches, "text", lower=True):
             langs, words = rows.rows.column(1).to_pylist(), _words(rows)
             raw = words.data.tobytes()
             spoken = [
@@ -98,31 +100,70 @@ def train_language_model(docs: DataFrame, tokenizer_dir: str | None = None) -> L
     counted = rows.mapInArrow(count, "lang string, piece long, count long")
     counts = counted.groupBy("lang", "piece").agg(F.sum("count").alias("count")).toArrow()
     ranked = read_pieces(path)
-    pieces = sorted({piece.strip(b" ") for piece in ranked if len(piece.strip(b" ")) <= WIDEST_PIECE} - {b""})
+    pieces = sorted({_in_words(piece) for piece in ranked} - {b""})
     place = {piece: k for k, piece in enumerate(pieces)}
     languages = sorted(set(counts["lang"].to_pylist()))
     table = np.full((len(pieces), len(languages)), _SMOOTHING)
     for lang, piece, n in zip(*(counts[c].to_pylist() for c in ("lang", "piece", "count")), strict=True):
-        text = ranked[piece].strip(b" ")
-        for part in [text[k : k + WIDEST_PIECE] for k in range(0, len(text), WIDEST_PIECE)]:
-            if part in place:
-                table[place[part], languages.index(lang)] += n
+        if _in_words(ranked[piece]):
+            table[place[_in_words(ranked[piece])], languages.index(lang)] += n
     return LanguageModel(languages, pieces, table / table.sum(axis=0, keepdims=True))
 
 
-def word_log_probabilities(model: LanguageModel, index: HashIndex, words: _Words) -> np.ndarray:
-    """Of each distinct word in each language, over all segmentations."""
-    trie = PrefixTrie(words.data, words.starts, words.ends)
+def _short_words(model: LanguageModel, index: HashIndex, widths: list[int], trie: PrefixTrie) -> np.ndarray:
+    """Log probabilities of a trie's words; each prefix is worked out once."""
     forward = np.zeros((trie.most_nodes, len(model.languages)))
     forward[0] = 1
     chances = np.vstack([model.probabilities, np.zeros(len(model.languages))])  # the last row: not a piece
-    for level in trie.levels(index, range(1, WIDEST_PIECE + 1)):
+    for level in trie.levels(index, widths):
         for piece, before in level.steps:
             known = np.flatnonzero(piece >= 0)
             forward[level.nodes.start + known] += forward[before[known]] * chances[piece[known]]
     return np.log(np.maximum(forward[trie.terminals], 1e-300))
 
 
+def _long_word(model: LanguageModel, index: HashIndex, widths: list[int], hashed: RangeHash, start: int, end: int) -> np.ndarray:
+    """Log probabilities of one word of any length, such as a text without spaces.
+
+    Only the states that the widest piece can reach back to are kept, scaled up as they get small.
+    """
+    widest = widths[-1]
+    states, scale = np.zeros((widest, len(model.languages))), np.zeros(len(model.languages))
+    states[0] = 1
+    for begin in range(0, end - start, _BLOCK):
+        depths = np.arange(begin + 1, min(begin + _BLOCK, end - start) + 1)
+        steps = []
+        for width in widths:
+            deep = depths[depths >= width]
+            piece = index(hashed(start + deep - width, start + deep))
+            steps.append(np.stack([deep, deep - width, piece])[:, piece >= 0])
+        to, before, piece = np.concatenate(steps, axis=1)
+        order = np.argsort(to, kind="stable")
+        before, piece = before[order] % widest, piece[order]
+        cuts = np.searchsorted(to[order], [*depths, depths[-1] + 1]).tolist()
+        for depth, a, b in zip(depths.tolist(), cuts, cuts[1:], strict=False):
+            state = (states[before[a:b]] * model.probabilities[piece[a:b]]).sum(axis=0)
+            states[depth % widest] = state
+            if state.min() < _SMALL:
+                grow = np.where(state < _SMALL, 1 / _SMALL, 1.0)
+                states *= grow
+                scale -= np.log(grow)
+    return np.log(states[(end - start) % widest]) + scale
+
+
+def word_log_probabilities(model: LanguageModel, index: HashIndex, words: _Words) -> np.ndarray:
+    """Of each distinct word in each language, over all segmentations."""
+    widths = sorted(set(map(len, model.pieces)))
+    long = words.ends - words.starts > LONGEST_WORD
+    logs = np.zeros((len(long), len(model.languages)))
+    logs[~long] = _short_words(model, index, widths, PrefixTrie(words.data, words.starts[~long], words.ends[~long]))
+    if long.any():
+        hashed = RangeHash(words.data)
+        for k in np.flatnonzero(long).tolist():
+            logs[k] = _long_word(model, index, widths, hashed, int(words.starts[k]), int(words.ends[k]))
+    return logs
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``lang_score`` (0 to 1) for each row, judged by ``text`` alone.
 
@@ -139,8 +180,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         index = HashIndex(hashes_of(model.pieces))
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            low = batch.append_column("low text", pc.utf8_lower(batch.column("text")))
-            for rows in text_slices([low], "low text"):
+            for rows in text_slices([batch], "text", lower=True):
                 words, n = _words(rows), rows.rows.num_rows
                 best, score = np.full(n, len(model.languages)), np.zeros(n)
                 if len(words.word) and model.languages:
@@ -153,8 +193,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     spoken = [a or any(map(str.isalpha, texts[k].as_py() or "")) for k, a in enumerate(ascii_letters.tolist())]
                     best = np.where(spoken, total.argmax(axis=1), best)
                     score = np.where(spoken, chance.max(axis=1) / chance.sum(axis=1), 0.0)
-                own = rows.rows.select(batch.schema.names)
-                yield own.append_column("lang_pred", pa.array(names[best].tolist(), pa.string())).append_column(
+                yield rows.rows.append_column("lang_pred", pa.array(names[best].tolist(), pa.string())).append_column(
                     "lang_score", pa.array(score, pa.float64())
                 )
 

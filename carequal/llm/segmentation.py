@@ -57,14 +57,6 @@ class HashIndex:
         return found
 
 
-def word_blocks(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut ranges longer than ``LONGEST_WORD`` into blocks."""
-    parts = (ends - starts - 1) // LONGEST_WORD + 1
-    first = np.repeat(np.cumsum(parts) - parts, parts)
-    begin = np.repeat(starts, parts) + (np.arange(len(first)) - first) * LONGEST_WORD
-    return begin, np.minimum(begin + LONGEST_WORD, np.repeat(ends, parts))
-
-
 class Level(NamedTuple):
     """New prefixes of one length: their nodes, and for each last piece its id and the node before it."""
 

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -26,12 +27,16 @@ class TextSlice(NamedTuple):
     bounds: np.ndarray
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """Cut batches into runs of whole rows with about ``limit`` text bytes; null texts are empty."""
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES, lower: bool = False) -> Iterator[TextSlice]:
+    """Cut batches into runs of whole rows with about ``limit`` text bytes; null texts are empty.
+
+    With ``lower``, ``data`` holds the texts in lower case.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
-        texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_binary())
+        texts = batch.column(batch.schema.get_field_index(column))
+        texts = (pc.utf8_lower(texts) if lower else texts).cast(pa.large_binary())
         if texts.null_count:
             texts = texts.fill_null(b"")
         ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]

@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
@@ -70,17 +69,12 @@ def _known(rows: TextSlice, index: HashIndex) -> tuple[np.ndarray, np.ndarray, n
     return pairs // MOST_FEATURES, pairs % MOST_FEATURES, np.searchsorted(rows.bounds, at[first], "right") - 1
 
 
-def _lowered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.append_column("low text", pc.utf8_lower(batch.column("text")))
-
-
 def _select_features(sample: DataFrame) -> np.ndarray:
     """Features that toxic documents have far more often than others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {0: [np.zeros(0, np.uint64)], 1: [np.zeros(0, np.uint64)]}
-        for rows in text_slices(_lowered(batches), "low text"):
+        for rows in text_slices(batches, "text", lower=True):
             hashes, at = _features(rows)
             doc = np.searchsorted(rows.bounds, at, "right") - 1
             for k, toxic in enumerate(rows.rows.column("toxic").to_pylist()):
@@ -135,7 +129,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_documents: int
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = HashIndex(features)
-        for rows in text_slices(_lowered(batches), "low text"):
+        for rows in text_slices(batches, "text", lower=True):
             sentence, feature, doc = _known(rows, index)
             own = [doc == k for k in range(rows.rows.num_rows)]
             columns = [pa.array([part[o].tolist() for o in own], pa.list_(pa.int64())) for part in (sentence, feature)]
@@ -163,7 +157,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = HashIndex(model.features)
         for batch in batches:
-            for rows in text_slices(_lowered([batch]), "low text"):
+            for rows in text_slices([batch], "text", lower=True):
                 sentence, feature, doc = _known(rows, index)
                 names, first, inverse = np.unique(sentence, return_index=True, return_inverse=True)
                 evidence = np.logaddexp(0, model.bias + np.bincount(inverse, model.weights[feature], len(names)))
