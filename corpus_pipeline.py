@@ -27,8 +27,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents with equal texts, keep the first."""
-    return mark_exact_duplicates(docs).where("kept").select(docs.columns)
+    """Of documents with equal texts, keep the first, and of a row that is repeated whole, one.
+
+    Null and empty texts are equal.
+    """
+    kept = mark_exact_duplicates(docs).where("kept").select(docs.columns)
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
