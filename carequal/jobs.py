@@ -21,14 +21,14 @@ from carequal.operators import observations as ob
 from carequal.operators import population as pop
 from carequal.operators.followup import followup_band_matches
 from carequal.operators.linkage import duplicate_people
-from carequal.plans import audits, comparisons, history, measure, outcomes, records, severity, staging
+from carequal.plans import audits, comparisons, history, measure, outcomes, pathways, publication, records, severity, staging
 from carequal.plans.models import followup_attendance_model as _attendance_model
 from carequal.plans.models import nonremission_risk_model as _risk_model
 from carequal.plans.periods import followup_envelope
 from carequal.session import fresh_path
 from carequal.sources.ingest import ingest_clinical_tables
 from carequal.sources.tables import clinical_tables
-from carequal.spec import DEFAULT_AS_OF, add_months, measure_periods, month_range, spec_for
+from carequal.spec import DEFAULT_AS_OF, add_months, as_date, measure_periods, month_range, spec_for
 from carequal.streaming import jobs as streams
 
 TREND_FIRST = dt.date(2025, 1, 1)
@@ -414,6 +414,16 @@ def relapse_after_remission(spark: SparkSession, location: str) -> DataFrame:
     return comparisons.relapse_after_remission(clinical_tables(spark, location))
 
 
+def safe_rate_tables(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+    """Remission rates by clinic and starting severity for publication, with small groups hidden."""
+    return publication.safe_rate_tables(_run(spark, location, months, as_of))
+
+
+def care_pathways(spark: SparkSession, location: str, min_percent: float = 1) -> DataFrame:
+    """Orders of diagnoses and scores that often precede remission."""
+    return pathways.care_pathways(clinical_tables(spark, location), min_percent)
+
+
 # ---- patients' records ---------------------------------------------------------------------
 
 def stage_episodes(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
@@ -548,6 +558,15 @@ def clinic_screening_counts_stream(spark: SparkSession, location: str, output: s
                                                f"{base}/checkpoint")
 
 
+def overdue_followup_alerts(spark: SparkSession, location: str, months: int = 6, days: int = 30, as_of=DEFAULT_AS_OF,
+                            output: str | None = None) -> DataFrame:
+    """Episodes whose follow-up band is about to close without a score, for their patients' providers."""
+    t = clinical_tables(spark, location)
+    base = output or fresh_path(spark, "followup-alerts-stream")
+    return streams.run_followup_alerts(spark, _source(spark, location, "enc"), t, f"{base}/table", f"{base}/checkpoint",
+                                       as_date(as_of), months, days)
+
+
 # ---- models --------------------------------------------------------------------------------
 
 def nonremission_risk_model(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:

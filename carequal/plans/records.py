@@ -81,7 +81,7 @@ def undiagnosed_elevated_scores(t: ClinicalTables, elevated_above: int = 9) -> D
         F.coalesce("unlisted_codes", F.array().cast("array<string>")).alias("unlisted_codes"))
 
 
-def _patient_events(t: ClinicalTables) -> DataFrame:
+def patient_events(t: ClinicalTables) -> DataFrame:
     """Every dated event of every patient, each once."""
     codes = diagnosis_code_lookup(t.itemdetail).select(F.col("itemID").alias("_item"), "code")
     visits = t.enc.select(F.col("encounterID").alias("visit_id"), "patientID", "date")
@@ -122,7 +122,7 @@ def patient_event_timeline(t: ClinicalTables) -> DataFrame:
     Days are numbered over a patient's distinct dates and joined back by
     patient and date, so a patient with very many events spreads over tasks.
     """
-    every = _patient_events(t)
+    every = patient_events(t)
     in_order = Window.partitionBy("patient_id").orderBy("event_date")
     days = every.select("patient_id", "event_date").distinct().withColumn("day_no", F.row_number().over(in_order))
     return every.join(days, ["patient_id", "event_date"]).select(
@@ -136,7 +136,7 @@ def condition_periods(t: ClinicalTables, gap_months: int = 14) -> DataFrame:
     date.  Codes of one measure code set are one condition.  A patient's dates are made distinct per
     condition first, so a group holds at most one row per calendar day.
     """
-    coded = _patient_events(t).filter(
+    coded = patient_events(t).filter(
         F.col("event_type").isin("diagnosis", "problem", "claim_diagnosis") & F.col("detail").isNotNull())
     days = coded.select("patient_id", F.coalesce(code_set_column("detail"), "detail").alias("condition"), "event_date").distinct()
     in_order = Window.partitionBy("patient_id", "condition").orderBy("event_date")

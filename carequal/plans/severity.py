@@ -27,7 +27,8 @@ def with_baseline(episodes: DataFrame, scores: DataFrame) -> DataFrame:
     return episodes.join(scores, same_day, "left").drop("_account", "_day")
 
 
-def _detailwith_baseline(run: MeasureRun) -> DataFrame:
+def detail_with_baseline(run: MeasureRun) -> DataFrame:
+    """The runs' scored patients with their clinic, latest score, remission and ``baseline``."""
     detail = run.detail.select("period_id", F.col("clinic_key").alias("clinic"),
                                norm_key("account_no").alias("account_key"), "index_date", "latest_phq_score",
                                "remission")
@@ -40,7 +41,7 @@ def depression_response_rates(run: MeasureRun) -> DataFrame:
     Patients without a readable follow-up score count as not responding.
     """
     responded = F.coalesce(parse_int("latest_phq_score") * 2 <= F.col("baseline"), F.lit(False))
-    groups = _detailwith_baseline(run).select(
+    groups = detail_with_baseline(run).select(
         F.explode(F.array("clinic", F.lit("ALL"))).alias("clinic"), responded.alias("responded"), "remission")
     return groups.groupBy("clinic").agg(
         F.count("*").alias("denominator"), F.count_if("responded").alias("responders"),
@@ -56,7 +57,7 @@ def severity_adjusted_clinic_rates(run: MeasureRun) -> DataFrame:
     ``adjusted_rate`` that ratio times the overall remission rate; both are
     NULL where nothing was expected.
     """
-    counts = _detailwith_baseline(run).groupBy(
+    counts = detail_with_baseline(run).groupBy(
         "period_id", "clinic", severity_band(F.col("baseline")).alias("band"),
     ).agg(F.count("*").alias("n"), F.count_if("remission").alias("remitted"))
     band, everyone = Window.partitionBy("period_id", "band"), Window.partitionBy("period_id")

@@ -16,14 +16,16 @@ a processing-time trigger instead.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from carequal.functions.expressions import is_blank, parse_score, score_prefix
-from carequal.operators.episodes import index_episodes
-from carequal.operators.observations import qualifying_phq_events, question_answers
+from carequal.operators.episodes import episode_patients, index_episodes
+from carequal.operators.followup import band_end, band_start
+from carequal.operators.observations import account_patients, daily_phq_scores, qualifying_phq_events, question_answers
 from carequal.plans.audits import patient_clinic_keys, screened_visits
 from carequal.sources.schemas import SCHEMAS
 from carequal.sources.tables import ClinicalTables
@@ -97,14 +99,19 @@ STARTS_SCHEMA = StructType([
 ])
 
 
-def _store_events(visits: DataFrame, batch_id: int, t: ClinicalTables, path: str) -> DataFrame:
-    """Store a batch's qualifying (account, day) pairs and return those of all batches so far, with ``_batch``.
+def _store(rows: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store a batch's rows and return those of all batches so far, with ``_batch``.
 
     A replayed batch overwrites its own folder, so it is stored once.
     """
-    qualifying_phq_events(t.replace(enc=visits)).write.mode("overwrite").parquet(f"{path}/_batch={int(batch_id)}")
-    stored = StructType([*EVENTS_SCHEMA, StructField("_batch", LongType())])
-    return visits.sparkSession.read.schema(stored).parquet(path).filter(F.col("_batch") <= batch_id)
+    rows.write.mode("overwrite").parquet(f"{path}/_batch={int(batch_id)}")
+    stored = StructType([*rows.schema, StructField("_batch", LongType())])
+    return rows.sparkSession.read.schema(stored).parquet(path).filter(F.col("_batch") <= batch_id)
+
+
+def _store_events(visits: DataFrame, batch_id: int, t: ClinicalTables, path: str) -> DataFrame:
+    """Store a batch's qualifying (account, day) pairs and return those of all batches so far."""
+    return _store(qualifying_phq_events(t.replace(enc=visits)), batch_id, path)
 
 
 def run_qualifying_events(spark: SparkSession, visits_source: tuple[str, str], t: ClinicalTables, output: str,
@@ -143,6 +150,67 @@ def run_episode_starts(spark: SparkSession, visits_source: tuple[str, str], t: C
     return log.current(spark, STARTS_SCHEMA)
 
 
+ALERTS_SCHEMA = StructType([
+    StructField("patient_id", LongType()), StructField("index_date", DateType()), StructField("provider_id", LongType()),
+    StructField("alert_date", DateType()), StructField("band_end", DateType()), StructField("answered_date", DateType()),
+])
+
+
+def followup_alerts(events: DataFrame, scored: DataFrame, patients: DataFrame, months: int, days: int) -> DataFrame:
+    """Episodes without a score from the start of their follow-up band until ``days`` before its end.
+
+    ``answered_date`` is the first score in the rest of the band.  Dates yet to come are included.
+    """
+    start = F.col("index_date")
+    doctors = patients.select(F.col("pid").alias("_pid"), F.col("doctorId").cast("long").alias("provider_id")).distinct()
+    episodes = episode_patients(index_episodes(events), patients).select("patient_id", "index_date").distinct().join(
+        doctors, F.col("patient_id") == F.col("_pid")).select(
+        "patient_id", "index_date", "provider_id", band_start(start, months).alias("band_start"),
+        F.date_sub(band_end(start, months), days).alias("alert_date"), band_end(start, months).alias("band_end"))
+    in_band = (F.col("patient_id") == F.col("_scored")) & (F.col("day") >= F.col("band_start")) & (F.col("day") <= F.col("band_end"))
+    late = F.col("day") > F.col("alert_date")
+    found = episodes.join(scored.select(F.col("patient_id").alias("_scored"), "day").distinct(), in_band, "left")
+    return found.groupBy("patient_id", "index_date", "provider_id", "alert_date", "band_end").agg(
+        F.min(F.when(late, F.col("day"))).alias("answered_date"), F.count_if(~late).alias("in_time"),
+    ).filter("in_time = 0").select(*ALERTS_SCHEMA.names)
+
+
+def run_followup_alerts(spark: SparkSession, visits_source: tuple[str, str], t: ClinicalTables, output: str, checkpoint: str,
+                        as_of: dt.date, months: int = 6, days: int = 30,
+                        files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Keep alerts about follow-up bands that close without a score current as visits stream in.
+
+    Each batch stores its qualifying and scored days, and works out anew all alerts of the patients
+    they can affect: a late visit may answer or withdraw an alert, or move its episode.  Alerts are
+    stored before they are due.  The result holds those due by ``as_of``, so one appears when its date
+    comes even if no visit does: call again with a later date and the same folders.  Visits
+    after ``as_of`` change nothing in it, since an episode's start depends on earlier days only.
+    """
+    log = KeyedChangelog(output, ("patient_id",))
+    holders = account_patients(t.patients).select(F.col("pid").alias("patient_id"), "account_no").distinct()
+
+    def update(visits: DataFrame, batch_id: int) -> None:
+        events = _store_events(visits, batch_id, t, f"{output}-days")
+        scored = _store(daily_phq_scores(t.replace(enc=visits)).filter("has_nonblank").select(
+            "patient_id", F.col("visit_date").alias("day")), batch_id, f"{output}-scores")
+        new = F.col("_batch") == batch_id
+        touched = _store(
+            holders.join(events.filter(new), "account_no", "left_semi").select("patient_id")
+            .union(scored.filter(new).select("patient_id")).distinct(), batch_id, f"{output}-touched").filter(new).drop("_batch")
+        accounts = holders.join(touched, "patient_id", "left_semi").select("account_no").distinct()
+        alerts = followup_alerts(
+            events.join(accounts, "account_no", "left_semi").select("account_no", "event_date").distinct(),
+            scored.join(touched, "patient_id", "left_semi"),
+            t.patients.join(touched, F.col("pid") == F.col("patient_id"), "left_semi"), months, days)
+        # A patient left without alerts keeps an empty row, which replaces earlier ones.
+        log.write_batch(touched.join(alerts, "patient_id", "left"), batch_id)
+
+    _run(_stream(spark, visits_source, "enc", files_per_batch).writeStream.foreachBatch(update), checkpoint)
+    today = F.lit(as_of)
+    return log.current(spark, ALERTS_SCHEMA).filter((F.col("alert_date") <= today) & (F.col("index_date") <= today)).withColumn(
+        "answered_date", F.when(F.col("answered_date") <= today, F.col("answered_date")))
+
+
 def run_clinic_screening_counts(spark: SparkSession, visits_source: tuple[str, str], t: ClinicalTables, output: str,
                                 checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Running visit and screening counts per clinic and month; late visits update old months."""
