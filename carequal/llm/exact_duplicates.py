@@ -9,31 +9,41 @@ from carequal.llm.tables import saved
 
 PREFIX = 256
 
+#: How many different marks there are, so how many rows at most are sent to every task.
+MARKS = 1 << 20
+
 
 def normalised(text: Column) -> Column:
     """The text with each run of ASCII white space as one space; null is empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
+def _mark(*keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(MARKS))
+
+
+def _sharing(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose values of ``keys`` another row has too, and some whose mark merely equals such a row's.
+
+    Only counts are shuffled, never texts, and no key meets in one task however many rows share it.
+    """
+    shared = rows.groupBy(*keys).count().where("count > 1").select(_mark(*keys).alias("mark")).distinct()
+    return rows.join(F.broadcast(saved(shared, "marks")), _mark(*keys) == F.col("mark"), "left_semi")
+
+
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``keep_id`` and ``group_size`` of each document whose text another row has too.
 
     Documents are grouped by length, then by a hash of their first characters; the whole text is
     hashed only for groups that still hold more than one.  Compares normalised texts (SHA-256).
     """
-    rows = docs.select("doc_id", normalised(F.col("text")).alias("text"))
-    keyed = rows.select(
-        "doc_id", "text", F.length("text").alias("size"), F.xxhash64(F.substring("text", 1, PREFIX)).alias("head")
-    )
-    keys = keyed.select("size", "head")
-    sizes = keys.groupBy("size").count().where("count > 1").select("size")
-    heads = keys.join(sizes, "size", "left_semi").groupBy("size", "head").count().where("count > 1").drop("count")
-    hashed = saved(
-        keyed.join(heads, ["size", "head"], "left_semi").select("doc_id", F.unhex(F.sha2("text", 256)).alias("hash")),
-        "hashed",
-    )
+    rows = docs.select("doc_id", normalised(F.col("text")).alias("text")).withColumn("size", F.length("text"))
+    same_size = _sharing(rows, "size").withColumn("head", F.xxhash64(F.substring("text", 1, PREFIX)))
+    same_head = _sharing(same_size, "size", "head")
+    hashed = saved(same_head.select("doc_id", F.unhex(F.sha2("text", 256)).alias("hash")), "hashed")
     groups = hashed.groupBy("hash").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    found = hashed.join(groups.where("group_size > 1"), "hash")
+    # Stored before the join, so that Spark can split a group that holds a large share of all rows.
+    found = hashed.join(saved(groups.where("group_size > 1"), "groups"), "hash")
     return found.groupBy("doc_id").agg(F.min("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
 
 
