@@ -124,9 +124,12 @@ def matched_clinic_comparison(t: ClinicalTables, months: int = 6) -> DataFrame:
     )
     asking = cells.select("clinic", "age").distinct().join(others.select("clinic", "score").distinct(), "clinic").select(
         "clinic", "score", "age", F.lit(True).alias("asks"))
-    by_age = Window.partitionBy("clinic", "score").orderBy("age", "asks")
-    younger = F.last("cell", ignorenulls=True).over(by_age)
-    older = F.first("cell", ignorenulls=True).over(by_age.rowsBetween(1, Window.unboundedFollowing))
+    # Both windows run up to the current row: one that reaches ahead would read the rest again for each row.
+    upwards, downwards = ((F.col("age"), F.col("asks")), (F.desc("age"), F.desc("asks")))
+    younger, older = (
+        F.last("cell", ignorenulls=True).over(
+            Window.partitionBy("clinic", "score").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        for order in (upwards, downwards))
     near = others.unionByName(asking, allowMissingColumns=True).select(
         "clinic", "score", "age", "asks", F.array_compact(F.array(younger, older)).alias("near")).filter("asks")
     reached = cells.select("clinic", "age", "baseline").join(near, ["clinic", "age"]).select(

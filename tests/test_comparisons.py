@@ -54,6 +54,11 @@ def test_matches_are_the_nearest_episodes_of_other_clinics(spark, folder, born):
     assert got == {c: pytest.approx((len(v), *np.mean(v, axis=0))) for c, v in want.items()}
 
 
+def test_matching_reads_no_window_ahead_of_each_row(spark, folder):
+    plan = jobs.matched_clinic_comparison(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedfollowing" not in plan.lower()
+
+
 def test_periods_end_after_a_gap_measured_from_the_latest_date(spark, folder):
     sets = {code: name for name, codes in CODE_SETS.items() for code in codes}
     dates = defaultdict(set)
