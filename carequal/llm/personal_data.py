@@ -101,15 +101,14 @@ def _words(text: Column) -> Column:
 
 
 def _surroundings(texts: DataFrame) -> DataFrame:
-    """``entity`` (a value with its kind), ``context``, one text that has both, and the number of ``docs`` that do.
+    """``entity`` (a value with its kind) of each text, one ``context`` of it, and the number of ``docs`` with that text.
 
     A text counts for one context of each of its values, however often it repeats them.
     """
     found = texts.select("text_hash", F.explode(protected_values(F.col("text"))).alias("found"))
     found = found.select("text_hash", F.concat_ws(":", "found.kind", "found.value").alias("entity"), "found.start", "found.context")
     copies = found.groupBy("text_hash", "entity", "start").agg(F.count("*").alias("docs"), F.min("context").alias("context"))
-    by_text = copies.groupBy("text_hash", "entity").agg(F.max("docs").alias("docs"), F.min("context").alias("context"))
-    return by_text.groupBy("entity", "context").agg(F.min("text_hash").alias("text_hash"), F.sum("docs").alias("docs"))
+    return copies.groupBy("text_hash", "entity").agg(F.max("docs").alias("docs"), F.min("context").alias("context"))
 
 
 def telling_terms(texts: DataFrame, disclosure: float, least_contexts: int) -> DataFrame:
@@ -121,7 +120,7 @@ def telling_terms(texts: DataFrame, disclosure: float, least_contexts: int) -> D
     be too frequent to be the luckiest of all pairs.
     """
     seen = saved(_surroundings(texts), "surroundings")
-    often = seen.groupBy("entity").agg(F.count("*").alias("contexts"), F.sum("docs").alias("with_entity"))
+    often = seen.groupBy("entity").agg(F.count_distinct("context").alias("contexts"), F.sum("docs").alias("with_entity"))
     often = saved(often.where(F.col("contexts") >= least_contexts).drop("contexts"), "recurring-values")
     total = texts.count()
     entities, most = often.agg(F.count("*"), F.coalesce(F.max("with_entity"), F.lit(0))).first()
@@ -140,10 +139,12 @@ def telling_terms(texts: DataFrame, disclosure: float, least_contexts: int) -> D
     spoken = texts.where(private).select("text_hash", _words(plain))
     spoken = spoken.join(holders.select("text_hash").distinct(), "text_hash", "left_semi").join(known, "term").distinct()
     pairs = spoken.join(holders, "text_hash").where(F.col("with_term") <= most_with_term(F.col("with_entity")))
-    pairs = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("contexts"), F.sum("docs").alias("docs"))
-    together = F.least("docs", "with_term")  # copies of a passage are taken to hold the same words
+    # Texts with the same surroundings may differ elsewhere, so the words of each are counted.
+    by_context = pairs.groupBy("entity", "term", "with_entity", "with_term", "context").agg(F.sum("docs").alias("docs"))
+    pairs = by_context.groupBy("entity", "term", "with_entity", "with_term").agg(
+        F.count("*").alias("contexts"), F.sum("docs").alias("docs"))
     own = F.log(F.lit(float(total)) / F.col("with_entity"))
-    mutual = F.log(together * float(total) / ((F.col("with_term") + 1) * F.col("with_entity")))
+    mutual = F.log(F.col("docs") * float(total) / ((F.col("with_term") + 1) * F.col("with_entity")))
     telling = (F.col("contexts") >= least_contexts) & (own > 0) & (mutual >= disclosure * own) & (F.col("contexts") * own >= chances)
     return pairs.where(telling).select("term").distinct()
 

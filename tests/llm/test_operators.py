@@ -318,3 +318,15 @@ def test_digest_of_normalised_text(spark):
 
     row = spark.createDataFrame([("a \t\n b ",)], "text string").select(F.sha2(normalised(F.col("text")), 256)).first()
     assert row[0] == hashlib.sha256("a b ".encode()).hexdigest()
+
+
+def test_words_count_in_every_text_around_a_value(spark):
+    # Made-up texts: in each of four surroundings of one address, one text of ten goes on with a telling word.
+    sides = ["north of the old harbour and the mill ", "south of the new station and the inn ",
+             "east of the long bridge and the farm ", "west of the small chapel and the well "]
+    texts = [f"{side * 2}kim@mail.example {side * 2}{k} {'quillon' if k == 7 else 'other'}" for side in sides for k in range(10)]
+    texts += [f"nothing to see here {k}" for k in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "term"]
+             for r in find_personal_data(docs).where("doc_id < 40").collect()}
+    assert all(("quillon" in words) == (k % 10 == 7) for k, words in found.items())
