@@ -22,6 +22,7 @@ from carequal.operators.episodes import episode_patients, index_episodes
 from carequal.operators.followup import attach_latest_followup, band_end
 from carequal.operators.observations import daily_phq_scores, phq_score_answers, qualifying_phq_events
 from carequal.plans.measure import MeasureRun
+from carequal.session import work_dir
 from carequal.sources.tables import ClinicalTables
 from carequal.spec import REMISSION_6M, Period, add_months, as_date
 
@@ -74,9 +75,10 @@ def episode_features(t: ClinicalTables, episodes: DataFrame) -> DataFrame:
     )
 
 
-def _history(t: ClinicalTables, before: dt.date) -> DataFrame:
+def _history(t: ClinicalTables, before: dt.date, episodes: DataFrame | None = None) -> DataFrame:
     """Past episodes whose follow-up band closed before ``before``, with their 6-month outcome."""
-    episodes = episode_patients(index_episodes(qualifying_phq_events(t)), t.patients)
+    if episodes is None:
+        episodes = episode_patients(index_episodes(qualifying_phq_events(t)), t.patients)
     closed = episodes.filter(F.date_add(F.add_months("index_date", 6), 60) < F.lit(before))
     fu = attach_latest_followup(closed, daily_phq_scores(t), 6, ["patient_id", "index_date"])
     return fu.select(
@@ -99,30 +101,45 @@ def positive_probability(model, df: DataFrame, name: str) -> DataFrame:
                                                                           "probability", "prediction")
 
 
-def open_cohort(t: ClinicalTables, as_of: dt.date) -> DataFrame:
+def open_cohort(t: ClinicalTables, as_of: dt.date, episodes: DataFrame | None = None) -> DataFrame:
     """Eligible patients on ``as_of`` whose follow-up band is still open or ahead."""
     tolerance = REMISSION_6M.followup_tolerance_days
     first = add_months(as_of - dt.timedelta(days=tolerance), -6) - dt.timedelta(days=3)
-    run = MeasureRun(t, REMISSION_6M, [Period(as_of, 6, first, as_of, first, as_of)])
+    run = MeasureRun(t, REMISSION_6M, [Period(as_of, 6, first, as_of, first, as_of)], staged=episodes)
     still_open = band_end(F.col("index_date"), 6, tolerance) >= F.lit(as_of)
     return run.eligibility.filter("in_denominator").filter(still_open).select(
         "patient_id", "index_date", "clinic", "episode_no")
 
 
+def _learnable(features: DataFrame) -> DataFrame:
+    """Episodes at the measure's ages."""
+    return features.filter(F.col("age_years").between(5, 18))
+
+
 def training_set(t: ClinicalTables, as_of: dt.date) -> DataFrame:
     """Past episodes at the measure's ages with every outcome known by ``as_of``."""
-    return episode_features(t, _history(t, as_of)).filter(F.col("age_years").between(5, 18))
+    return _learnable(episode_features(t, _history(t, as_of)))
+
+
+def _predicted(t: ClinicalTables, as_of: dt.date | str, label: str, name: str) -> DataFrame:
+    """The open cohort with the probability of ``label``, learned from past episodes, as ``name``.
+
+    Episodes are found once, and the features of past and open ones in one pass over the tables.  Both
+    are checkpointed, since fitting reads its rows several times.
+    """
+    as_of = as_date(as_of)
+    work_dir(t.spark)
+    episodes = episode_patients(index_episodes(qualifying_phq_events(t)), t.patients).checkpoint()
+    past = _history(t, as_of, episodes).withColumn("past", F.lit(True))
+    still_open = open_cohort(t, as_of, episodes).withColumn("past", F.lit(False))
+    features = episode_features(t, past.unionByName(still_open, allowMissingColumns=True).checkpoint()).checkpoint()
+    model = fit_logistic(_learnable(features.filter("past")), label)
+    return positive_probability(model, features.filter("not past"), name).select("patient_id", "index_date", "clinic", name)
 
 
 def nonremission_risk_model(t: ClinicalTables, as_of: dt.date | str) -> DataFrame:
     """Probability of not reaching remission for each eligible patient whose follow-up is still to come."""
-    as_of = as_date(as_of)
-    train = training_set(t, as_of)
-    model = fit_logistic(train, "not_remitted")
-    cohort = open_cohort(t, as_of)
-    feats = episode_features(t, cohort)
-    return positive_probability(model, feats, "nonremission_risk").select(
-        "patient_id", "index_date", "clinic", "nonremission_risk")
+    return _predicted(t, as_of, "not_remitted", "nonremission_risk")
 
 
 def followup_attendance_model(t: ClinicalTables, as_of: dt.date | str) -> DataFrame:

@@ -6,6 +6,9 @@ import contextlib
 import io
 import random
 
+import pytest
+
+from carequal import jobs
 from carequal.plans import measure
 from carequal.plans.models import (
     FEATURES,
@@ -116,3 +119,9 @@ def test_user_scan_reads_only_needed_columns(spark, data_root):
     for block in blocks:
         schema = block[block.index("ReadSchema: struct<") + 19:].split(">")[0]
         assert len(schema.split(",")) < 8
+
+
+@pytest.mark.parametrize("job", [jobs.nonremission_risk_model])
+def test_predictions_leave_no_table_to_read_again(spark, data_root, job):
+    plan = job(spark, str(data_root / "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "parquet" not in plan
