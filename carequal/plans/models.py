@@ -144,11 +144,4 @@ def nonremission_risk_model(t: ClinicalTables, as_of: dt.date | str) -> DataFram
 
 def followup_attendance_model(t: ClinicalTables, as_of: dt.date | str) -> DataFrame:
     """Probability that each eligible patient whose follow-up is still to come will have a score in the band."""
-    as_of = as_date(as_of)
-    train = training_set(t, as_of)
-    model = fit_logistic(train, "attended")
-    cohort = open_cohort(t, as_of)
-    feats = episode_features(t, cohort)
-    return positive_probability(model, feats, "attend_probability").select(
-        "patient_id", "index_date", "clinic", "attend_probability")
-
+    return _predicted(t, as_of, "attended", "attend_probability")

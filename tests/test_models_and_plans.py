@@ -121,7 +121,7 @@ def test_user_scan_reads_only_needed_columns(spark, data_root):
         assert len(schema.split(",")) < 8
 
 
-@pytest.mark.parametrize("job", [jobs.nonremission_risk_model])
+@pytest.mark.parametrize("job", [jobs.nonremission_risk_model, jobs.followup_attendance_model])
 def test_predictions_leave_no_table_to_read_again(spark, data_root, job):
     plan = job(spark, str(data_root / "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     assert "parquet" not in plan
