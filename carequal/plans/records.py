@@ -133,18 +133,28 @@ def condition_periods(t: ClinicalTables, gap_months: int = 14) -> DataFrame:
     """Continuous periods in which a condition was recorded for a patient, from diagnoses, problems and claims.
 
     A date belongs to the period before it if it is at most ``gap_months`` after that period's latest
-    date.  Codes of one measure code set are one condition.  A patient's dates are made distinct per
-    condition first, so a group holds at most one row per calendar day.
+    date.  Codes of one measure code set are one condition.  Periods are read off the sorted dates: of
+    these, only each period's first and a condition's last are kept, and the next one kept tells where a
+    period ends.  So a task sorts its dates once and groups nothing; repeated dates have the same number.
     """
     coded = patient_events(t).filter(
         F.col("event_type").isin("diagnosis", "problem", "claim_diagnosis") & F.col("detail").isNotNull())
-    days = coded.select("patient_id", F.coalesce(code_set_column("detail"), "detail").alias("condition"), "event_date").distinct()
+    days = coded.select("patient_id", F.coalesce(code_set_column("detail"), "detail").alias("condition"), "event_date")
     in_order = Window.partitionBy("patient_id", "condition").orderBy("event_date")
     before = F.lag("event_date").over(in_order)
-    starts = (before.isNull() | (F.col("event_date") > F.add_months(before, gap_months))).cast("int")
-    numbered = days.withColumn("_starts", starts).withColumn("period_no", F.sum("_starts").over(in_order).cast("int"))
-    return numbered.groupBy("patient_id", "condition", "period_no").agg(
-        F.min("event_date").alias("start_date"), F.max("event_date").alias("end_date"), F.count("*").alias("event_days"))
+    edges = days.select(
+        "*", before.alias("before"), F.dense_rank().over(in_order).alias("day_no"),
+        (before.isNull() | (F.col("event_date") > F.add_months(before, gap_months))).alias("starts"),
+        F.lead("event_date").over(in_order).isNull().alias("last"),
+    ).filter(F.col("starts") | F.col("last"))
+    following = F.lead(F.struct("starts", "event_date", "before", "day_no")).over(in_order)
+    periods = edges.select("*", following.alias("next"), F.count_if("starts").over(in_order).cast("int").alias("period_no"))
+    next_starts = F.col("next.starts")
+    return periods.filter("starts").select(
+        "patient_id", "condition", "period_no", F.col("event_date").alias("start_date"),
+        F.when(next_starts, F.col("next.before")).otherwise(F.coalesce("next.event_date", "event_date")).alias("end_date"),
+        (F.coalesce(F.col("next.day_no") - next_starts.cast("int"), F.col("day_no")) - F.col("day_no") + 1)
+        .cast("long").alias("event_days"))
 
 
 def deidentified_score_extract(t: ClinicalTables, secret: str, followed_months: int = 14) -> DataFrame:

@@ -77,6 +77,11 @@ def test_periods_end_after_a_gap_measured_from_the_latest_date(spark, folder):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_periods_are_read_off_sorted_dates_without_grouping_them(spark, folder):
+    plan = jobs.condition_periods(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan.split("Window")[0]
+
+
 def test_relapses_are_counted_once_per_remission(spark, folder, times):
     clinic = {r.pid: r.clinic and r.clinic.rstrip(" ").upper() for r in jobs.provider_clinic_attribution(spark, folder).collect()}
     days = defaultdict(list)
