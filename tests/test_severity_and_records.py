@@ -107,3 +107,11 @@ def test_extract_codes_need_the_secret(spark):
     assert as_bag(got.collect()) == as_bag([(one, 1, 2019, 15, 0, 15), (one, 1, 2019, 15, 425, 7), (two, 1, 2019, 90, 0, 20)])
     other = records.deidentified_score_extract(c.tables(), "another made-up secret").collect()
     assert not {r.person for r in other} & {one, two}
+
+
+def _plan(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_missed_diagnoses_read_visits_once(spark, data_root):
+    assert _plan(jobs.undiagnosed_elevated_scores(spark, str(data_root / "odd"))).count("Relation [encounterID#") == 1
