@@ -8,6 +8,7 @@ and how often diagnoses of each code set occur.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,55 +28,63 @@ from carequal.operators.population import provider_clinic_attribution
 from carequal.sources.tables import ClinicalTables
 
 
-def _count(df: DataFrame, name: str) -> DataFrame:
-    total = F.sum("_rows") if "_rows" in df.columns else F.count("*")
-    return df.agg(F.coalesce(total, F.lit(0)).cast("long").alias("bad_rows")).select(
-        F.lit(name).alias("check_name"), "bad_rows")
+def _long_counts(row: DataFrame, names: list[str]) -> DataFrame:
+    """A single row of counts as one row per check."""
+    stacked = ", ".join(f"'{name}', coalesce(`{name}`, 0L)" for name in names)
+    return row.selectExpr(f"stack({len(names)}, {stacked}) as (check_name, bad_rows)")
 
 
-def _unknown(df: DataFrame, key: str, ref: DataFrame, ref_key: str) -> DataFrame:
-    """Row counts per value of ``key`` that has no match in ``ref`` (a NULL key never matches).
+def _unknown(known: DataFrame, checks: dict[str, DataFrame]) -> DataFrame:
+    """Per check, its rows whose key is not among the ``known`` ones (a NULL key never is).
 
-    Rows are counted per key before the anti join (a map-side partial
-    aggregate), so a key holding a large share of the rows reaches the join as
-    one row per task, and the join is on distinct keys only.
+    All frames have one column, the key.  Known keys and the keys of all checks
+    are counted together, map-side first, so each table is read once, a key
+    holding a large share of the rows reaches the shuffle as one row per task,
+    and a task holds its keys once, without sorting or joining them.
     """
-    per_key = df.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_rows"))
-    r = ref.select(F.col(ref_key).alias("_ref")).distinct()
-    return per_key.join(r, per_key["_key"] == r["_ref"], "left_anti")
+    parts = [known.toDF("_key").filter("_key is not null").withColumn("_check", F.lit("known"))]
+    parts += [rows.toDF("_key").withColumn("_check", F.lit(name)) for name, rows in checks.items()]
+    per_key = functools.reduce(DataFrame.unionByName, parts).groupBy("_key").agg(
+        *[F.count_if(F.col("_check") == name).alias(name) for name in ("known", *checks)])
+    return _long_counts(per_key.filter("known = 0").agg(*[F.sum(name).alias(name) for name in checks]), list(checks))
 
 
 def referential_integrity_report(t: ClinicalTables, horizon: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
     """Counts of rows that break the links the measures rely on, one row per check."""
     enc, pats, users = t.enc, t.patients, t.users
-    checks = [
-        ("enc_patient_null", enc.filter(F.col("patientID").isNull())),
-        ("enc_patient_unknown", _unknown(enc.filter(F.col("patientID").isNotNull()), "patientID", pats, "pid")),
-        ("enc_date_null", enc.filter(F.col("date").isNull())),
-        ("enc_date_implausible", enc.filter((F.col("date") < F.lit(dt.date(1990, 1, 1)))
-                                            | (F.col("date") > F.lit(horizon)))),
-        ("answer_visit_unknown", _unknown(t.structhpi, "encounterId", enc, "encounterID")),
-        ("diagnosis_visit_unknown", _unknown(t.diagnosis, "EncounterId", enc, "encounterID")),
-        ("diagnosis_item_unknown", _unknown(t.diagnosis, "ItemId", t.itemdetail, "itemID")),
-        ("problem_item_unknown", _unknown(t.problemlist, "asmtId", t.itemdetail, "itemID")),
-        ("problem_visit_unknown", _unknown(t.problemlist.filter(F.col("encounterId") != 0),
-                                           "encounterId", enc, "encounterID")),
-        ("patient_user_missing", _unknown(pats, "pid", users, "uid")),
-        ("doctor_unknown", _unknown(pats.filter(F.col("doctorId").isNotNull() & (F.col("doctorId") != 0)),
-                                    "doctorId", users, "uid")),
-        ("user_facility_unknown", _unknown(
-            users.filter(F.col("primaryservicelocation").isNotNull() & (F.col("primaryservicelocation") != 0)),
-            "primaryservicelocation", t.edi_facilities, "Id")),
-        ("claim_patient_unknown", _unknown(t.edi_invoice, "PatientId", pats, "pid")),
-        ("claim_dx_invoice_unknown", _unknown(t.edi_inv_diagnosis, "InvoiceId", t.edi_invoice, "Id")),
-        ("claim_dx_item_unknown", _unknown(t.edi_inv_diagnosis, "itemID", t.itemdetail, "itemID")),
-        ("directive_patient_unknown", _unknown(t.pt_adv_directives, "ptid", pats, "pid")),
+    day = F.col("date")
+    visits = {
+        "enc_patient_null": F.col("patientID").isNull(),
+        "enc_date_null": day.isNull(),
+        "enc_date_implausible": (day < F.lit(dt.date(1990, 1, 1))) | (day > F.lit(horizon)),
+    }
+    parts = [
+        _long_counts(enc.agg(*[F.count_if(bad).alias(name) for name, bad in visits.items()]), list(visits)),
+        _unknown(enc.select("encounterID"), {
+            "answer_visit_unknown": t.structhpi.select("encounterId"),
+            "diagnosis_visit_unknown": t.diagnosis.select("EncounterId"),
+            "problem_visit_unknown": t.problemlist.filter(F.col("encounterId") != 0).select("encounterId"),
+        }),
+        _unknown(t.itemdetail.select("itemID"), {
+            "diagnosis_item_unknown": t.diagnosis.select("ItemId"),
+            "problem_item_unknown": t.problemlist.select("asmtId"),
+            "claim_dx_item_unknown": t.edi_inv_diagnosis.select("itemID"),
+        }),
+        _unknown(pats.select("pid"), {
+            "enc_patient_unknown": enc.filter(F.col("patientID").isNotNull()).select("patientID"),
+            "claim_patient_unknown": t.edi_invoice.select("PatientId"),
+            "directive_patient_unknown": t.pt_adv_directives.select("ptid"),
+        }),
+        _unknown(users.select("uid"), {
+            "patient_user_missing": pats.select("pid"),
+            "doctor_unknown": pats.filter(F.col("doctorId") != 0).select("doctorId"),
+        }),
+        _unknown(t.edi_facilities.select("Id"), {
+            "user_facility_unknown": users.filter(F.col("primaryservicelocation") != 0).select("primaryservicelocation"),
+        }),
+        _unknown(t.edi_invoice.select("Id"), {"claim_dx_invoice_unknown": t.edi_inv_diagnosis.select("InvoiceId")}),
     ]
-    out = None
-    for name, df in checks:
-        c = _count(df, name)
-        out = c if out is None else out.unionByName(c)
-    return out
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def phq_value_profile(t: ClinicalTables) -> DataFrame:

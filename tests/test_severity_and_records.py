@@ -115,3 +115,7 @@ def _plan(frame):
 
 def test_missed_diagnoses_read_visits_once(spark, data_root):
     assert _plan(jobs.undiagnosed_elevated_scores(spark, str(data_root / "odd"))).count("Relation [encounterID#") == 1
+
+
+def test_broken_links_are_counted_without_joins(spark, data_root):
+    assert "Join" not in _plan(jobs.referential_integrity_report(spark, str(data_root / "odd")))
