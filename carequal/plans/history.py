@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
+from carequal.operators.observations import phq_score_answers
 from carequal.plans.measure import MeasureRun, multi_month_run, scorecard
+from carequal.plans.periods import followup_envelope
 from carequal.plans.staging import stage_episodes
 from carequal.session import fresh_path, work_dir
 from carequal.sources.tables import ClinicalTables
-from carequal.spec import SCORECARD_CLINICS, as_date, month_range
+from carequal.spec import SCORECARD_CLINICS, as_date, measure_periods, month_range, spec_for
 
 
 def history_schema(clinics=SCORECARD_CLINICS) -> StructType:
@@ -122,14 +124,17 @@ def monthly_measure_run(tables: ClinicalTables, as_of: dt.date | str, history_6m
                         history_12m: str) -> DataFrame:
     """Both scorecards for one run date, each appended to its own history; one row per non-empty measure.
 
-    Episodes are found once and stored in the shared work folder, from which
-    both measures read them.  A history table that does not exist is created.
+    Episodes, and the scores of both measures' follow-up bands, are found once and
+    stored in the shared work folder, from which both measures read them.  A history
+    table that does not exist is created.
     """
     staged = stage_episodes(tables, as_of, fresh_path(tables.spark, "episodes"))
+    bands = [followup_envelope([measure_periods(as_of, spec_for(months))], spec_for(months)) for months in (6, 12)]
+    answers = phq_score_answers(tables, visit_dates=(min(b[0] for b in bands), max(b[1] for b in bands))).checkpoint()
     out = None
     for months, path in ((6, history_6m), (12, history_12m)):
         create_history(tables.spark, path)
-        run = multi_month_run(tables, months, [as_date(as_of)], staged=staged)
+        run = multi_month_run(tables, months, [as_date(as_of)], staged=staged, answers=answers)
         cards = publish_scorecard(run, path, "append").select(F.lit(months).alias("months"), "*")
         out = cards if out is None else out.unionByName(cards)
     return out

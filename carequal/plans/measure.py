@@ -79,8 +79,9 @@ class MeasureRun:
     ``score_order`` is ``"text"`` (the day's smallest score text, as the
     measure has always read it) or ``"numeric"`` (the day's smallest parseable
     score, ignoring answers that do not parse).  ``staged`` optionally holds
-    episodes stored by an earlier step (see ``plans.staging``), which are then
-    read instead of being found again.
+    episodes stored by an earlier step (see ``plans.staging``), and ``answers``
+    total-score answers of all follow-up bands; they are then read instead of
+    being found again.
     """
 
     tables: ClinicalTables
@@ -89,6 +90,7 @@ class MeasureRun:
     score_order: str = "text"
     clinics: tuple[tuple[str, str], ...] = SCORECARD_CLINICS
     staged: DataFrame | None = None
+    answers: DataFrame | None = None
 
     @property
     def spark(self):
@@ -181,7 +183,9 @@ class MeasureRun:
     def with_followup(self, frame: DataFrame, keys: list[str]) -> DataFrame:
         """Add the latest follow-up (date, score text, remission) to each row of ``frame``."""
         t, s = self.tables, self.spec
-        answers = phq_score_answers(t, visit_dates=followup_envelope(self.periods, s))
+        answers = self.answers
+        if answers is None:
+            answers = phq_score_answers(t, visit_dates=followup_envelope(self.periods, s))
         if self.score_order == "numeric":
             out = attach_latest_numeric_followup(frame, daily_numeric_scores(t, answers), s.months, keys,
                                                  s.followup_tolerance_days)
@@ -271,10 +275,11 @@ def measure_run(tables: ClinicalTables, months: int = 6, as_of: dt.date | str =
 
 
 def multi_month_run(tables: ClinicalTables, months: int, as_of_dates: list[dt.date],
-                    score_order: str = "text", staged: DataFrame | None = None) -> MeasureRun:
+                    score_order: str = "text", staged: DataFrame | None = None,
+                    answers: DataFrame | None = None) -> MeasureRun:
     """The measure scored for many run dates in one plan."""
     spec = spec_for(months)
-    return MeasureRun(tables, spec, periods_for(as_of_dates, spec), score_order, staged=staged)
+    return MeasureRun(tables, spec, periods_for(as_of_dates, spec), score_order, staged=staged, answers=answers)
 
 
 def patient_detail(run: MeasureRun) -> DataFrame:

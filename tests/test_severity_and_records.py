@@ -119,3 +119,9 @@ def test_missed_diagnoses_read_visits_once(spark, data_root):
 
 def test_broken_links_are_counted_without_joins(spark, data_root):
     assert "Join" not in _plan(jobs.referential_integrity_report(spark, str(data_root / "odd")))
+
+
+def test_a_monthly_run_finds_the_scores_of_both_measures_once(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr("carequal.plans.measure.phq_score_answers", None)
+    clinic = clinical_tables(spark, str(data_root / "sf0.01"))
+    assert history.monthly_measure_run(clinic, D(2026, 12, 15), f"{tmp_path}/6", f"{tmp_path}/12").count() > 0
